@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # A token is a maximal run of Unicode letters or decimal digits.
@@ -26,7 +27,7 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
@@ -65,7 +66,7 @@ _HIDDEN = (
 _TAG = r"""(?s)</?[A-Za-z][^\s/>]*(?:[^>"']|"[^"]*"|'[^']*')*>|<![^>]*>|<\?[^>]*>"""
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _unescape_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else None)
 

@@ -17,11 +17,17 @@ from marketmood.functions.stats import round_half_away
 HORIZONS = ("same_day", "next_day", "two_day")
 
 
+def exact_mean(c: str):
+    """Mean of a column of decimal quotes, summed exactly as decimals so that the result does
+    not depend on the order in which tasks add their partial sums."""
+    return F.avg(F.col(c).cast("decimal(30,12)")).cast("double")
+
+
 def daily_indicator(panel: DataFrame) -> DataFrame:
     """``(date, indicator, change)``: mean weight of the day's rows and mean change rounded to
-    two places (halves away from zero on the shortest decimal form)."""
+    two places (halves away from zero on the shortest decimal form of the mean)."""
     return panel.groupBy("date").agg(
-        F.avg("weight").alias("indicator"), round_half_away(F.avg("change"), 2).alias("change")
+        F.avg("weight").alias("indicator"), round_half_away(exact_mean("change"), 2).alias("change")
     )
 
 
