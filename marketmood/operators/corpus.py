@@ -62,7 +62,11 @@ def read_corpus(raw: DataFrame) -> CorpusRead:
     keys = ["origin", "date", "path", "captured_at", "__blk"]
     blocks = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     latest = Window.partitionBy("path")
-    blocks = blocks.where(F.col("captured_at") == F.max("captured_at").over(latest))
+    blocks = (
+        blocks.withColumn("__last", F.max("captured_at").over(latest))
+        .where(F.col("captured_at") == F.col("__last"))
+        .drop("__last")
+    )
     before = Window.partitionBy("origin", "date").orderBy("path", "__blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
