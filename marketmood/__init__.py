@@ -14,3 +14,16 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Python code that runs inside Spark tasks (Arrow-batched helpers, grouped model fits) is
+    serialised by value, so executors need no installed copy of this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
