@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from marketmood.functions.dates import from_epoch_day
 from marketmood.operators import backtest, charts, correlation, panel, regression
 from marketmood.operators.correlation import ABSOLUTE, YEARLESS
+from marketmood.operators import scores as score_ops
 from marketmood.operators.scores import normalise_scores
+from marketmood.sources.tables import read_table
 from marketmood.plans import inputs
 from marketmood.plans.output import output_dir, store
 from marketmood.sources.panel_csv import read_panel_csv, write_panel_csv
@@ -225,3 +227,33 @@ def export_panel_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = output_dir(spark, "export_panel_csv", out_dir)
     write_panel_csv(inputs.study_panel(spark, tables_dir), f"{out}/panel")
     return read_panel_csv(spark, f"{out}/panel")
+
+
+# --- score files and quotes ----------------------------------------------------------------
+
+def read_score_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, dated scorer rows; unusable rows are stored apart with their reason."""
+    out = output_dir(spark, "read_score_files", out_dir)
+    read = inputs.score_rows(spark, tables_dir)
+    read.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return read.scores
+
+
+def date_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_ops.date_scores(read_table(spark, tables_dir, "file_scores"))
+
+
+def union_score_batches(spark: SparkSession, tables_dir: str, batches=None) -> DataFrame:
+    return score_ops.union_score_batches(inputs.score_rows(spark, tables_dir).scores, batches)
+
+
+def normalise_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inputs.normalised_scores(spark, tables_dir)
+
+
+def market_returns(spark: SparkSession, tables_dir: str, symbols=None, out_dir: str | None = None) -> DataFrame:
+    """Dated daily changes per instrument; quote rows with unreadable dates are stored apart."""
+    out = output_dir(spark, "market_returns", out_dir)
+    read = inputs.market_rows(spark, tables_dir, symbols)
+    read.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return read.returns
