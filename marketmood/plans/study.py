@@ -11,7 +11,6 @@ from marketmood.functions.dates import from_epoch_day
 from marketmood.operators import backtest, charts, correlation, panel, regression
 from marketmood.operators.correlation import ABSOLUTE, YEARLESS
 from marketmood.operators import scores as score_ops
-from marketmood.operators.scores import normalise_scores
 from marketmood.sources.tables import read_table
 from marketmood.plans import inputs
 from marketmood.plans.output import output_dir, store
@@ -31,7 +30,7 @@ def news_market_panel(spark: SparkSession, tables_dir: str, symbol: str = SYMBOL
     read_market = inputs.market_rows(spark, tables_dir, [symbol])
     read_scores.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine/scores")
     read_market.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine/quotes")
-    p = panel.news_market_panel(normalise_scores(read_scores.scores), read_market.returns)
+    p = panel.news_market_panel(score_ops.normalise_scores(read_scores.scores), read_market.returns)
     write_panel_csv(p, f"{out}/panel")
     return read_panel_csv(spark, f"{out}/panel")
 

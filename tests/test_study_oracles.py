@@ -37,6 +37,11 @@ CASES = {
     "weekly_chart_tables": study_sql.WEEKLY_CHART_TABLES_SQL,
     "chart_line_fits": study_sql.CHART_LINE_FITS_SQL,
     "export_panel_csv": study_sql.EXPORT_PANEL_CSV_SQL,
+    "read_score_files": study_sql.READ_SCORE_FILES_SQL,
+    "date_scores": study_sql.DATE_SCORES_SQL,
+    "union_score_batches": study_sql.UNION_SCORE_BATCHES_SQL,
+    "normalise_scores": study_sql.NORMALISE_SCORES_SQL,
+    "market_returns": study_sql.MARKET_RETURNS_SQL,
 }
 
 
@@ -47,8 +52,29 @@ def test_job_matches_sql(spark, sf_dir, duck, name):
     assert_same_rows(got, want, name)
 
 
-@pytest.mark.parametrize("name", ["news_market_panel", "correlation_report", "signal_hit_rates", "filled_daily_panel"])
+@pytest.mark.parametrize("name", ["news_market_panel", "correlation_report", "signal_hit_rates", "filled_daily_panel",
+                                  "market_returns", "read_score_files"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     got = getattr(study, name)(spark, odd_dir).collect()
     want = duck_for(odd_dir).execute(CASES[name]).fetchall()
     assert_same_rows(got, want, name)
+
+
+def test_buy_convention_flips_accuracy(spark, sf_dir):
+    sell = {r.horizon: r for r in study.hit_rate(spark, sf_dir).collect()}
+    buy = {r.horizon: r for r in study.hit_rate(spark, sf_dir, up_signal="BUY").collect()}
+    for h, r in sell.items():
+        assert r.total == buy[h].total
+        assert r.accuracy + buy[h].accuracy == pytest.approx(1.0)
+
+
+def test_normalised_weights_span_unit_interval(spark, sf_dir):
+    row = study.normalise_scores(spark, sf_dir).agg({"weight": "min"}).first()[0], \
+        study.normalise_scores(spark, sf_dir).agg({"weight": "max"}).first()[0]
+    assert row == (0.0, 1.0)
+
+
+def test_line_fit_r2_is_squared_correlation(spark, sf_dir):
+    r = study.same_day_correlation(spark, sf_dir).first().r
+    fit = study.linear_fit(spark, sf_dir).first()
+    assert fit.r2 == pytest.approx(r * r)
