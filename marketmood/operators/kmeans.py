@@ -21,6 +21,8 @@ from marketmood.session import shared_dir
 
 SEED = 42
 MAX_PASSES = 300
+# The elbow compares costs across k, so its runs stop after this many passes if not settled.
+ELBOW_PASSES = 40
 SAMPLE_POINTS = 10_000
 
 Centres = list[tuple[int, float, float]]
@@ -114,17 +116,35 @@ def _farthest(points: DataFrame, centres: Centres) -> tuple[float, float]:
     return float(r[0]), float(r[1])
 
 
-def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED) -> dict[int, list[tuple[int, float, float, int]]]:
+def _settled(cur: Centres, new: Centres, rel: float = 1e-12) -> bool:
+    """Centres unchanged up to rounding: partial sums merge in task order, so the same
+    assignment can give means that differ in the last bits."""
+    for (_, w0, c0), (_, w1, c1) in zip(cur, new):
+        if abs(w1 - w0) > rel * max(1.0, abs(w0)) or abs(c1 - c0) > rel * max(1.0, abs(c0)):
+            return False
+    return True
+
+
+def _spread_and_checkpoint(points: DataFrame) -> DataFrame:
+    """Points spread over at least every core, checkpointed to the shared folder."""
+    spark = points.sparkSession
+    shared_dir(spark)
+    pts = points.select("weight", "change")
+    n = max(pts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return pts.repartition(n).checkpoint(eager=True)
+
+
+def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED,
+          max_passes: int = MAX_PASSES) -> dict[int, list[tuple[int, float, float, int]]]:
     """Fixed-point centres and sizes for each ``k`` (numbered by seeding order).
 
     The points are checkpointed to the shared folder first, so every pass scans that copy
     instead of recomputing the panel, and a lost executor only re-reads it."""
-    shared_dir(points.sparkSession)
-    points = points.select("weight", "change").checkpoint(eager=True)
+    points = _spread_and_checkpoint(points)
     xy = _sample(points, seed)
     runs = {k: plus_plus(xy, k, seed) for k in ks if k >= 1 and len(xy)}
     done: dict[int, list[tuple[int, float, float, int]]] = {}
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         if not runs:
             break
         stats = _pass(points, runs)
@@ -137,7 +157,7 @@ def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED) -> dict[int, l
                 nxt[k] = [(cid, fw, fc) if cid == empty else (cid, w, c) for cid, w, c in cur]
                 continue
             new = [(cid, got[cid][0], got[cid][1]) for cid, _, _ in cur]
-            if new == cur:
+            if _settled(cur, new):
                 done[k] = [(cid, w, c, got[cid][2]) for cid, w, c in cur]
             else:
                 nxt[k] = new
@@ -161,11 +181,11 @@ def centres(points: DataFrame, ks: Sequence[int] = range(2, 6), seed: int = SEED
 
 
 def elbow(points: DataFrame, ks: Sequence[int] = range(1, 20), seed: int = SEED) -> DataFrame:
-    """``(k, inertia)``: within-cluster sum of squares at the fixed point of each ``k``
-    (``k = 1`` in closed form); all ``k`` share each pass and the final cost job."""
-    shared_dir(points.sparkSession)
-    pts = points.select("weight", "change").checkpoint(eager=True)
-    found = lloyd(pts, [k for k in ks if k > 1], seed)
+    """``(k, inertia)``: within-cluster sum of squares after Lloyd passes for each ``k`` (at the
+    fixed point, or after ``ELBOW_PASSES`` passes; ``k = 1`` in closed form); all ``k`` share
+    each pass and the final cost job."""
+    pts = _spread_and_checkpoint(points)
+    found = lloyd(pts, [k for k in ks if k > 1], seed, ELBOW_PASSES)
     costs = [
         F.sum(F.least(*[_dist(w, c) for _, w, c, _ in cs]) if len(cs) > 1 else _dist(cs[0][1], cs[0][2])).alias(f"k{k}")
         for k, cs in sorted(found.items())
