@@ -27,6 +27,8 @@ from marketmood.session import run_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
+#: Nearly every shingle is rare, so small blocks repeat few keys and save memory.
+BLOCK_BYTES = 6 * 2**20
 SETS = "node long, doc_id long, n_shingles long, s1 long, s2 long"
 PREFIXES = "node long, n long, g1 long, g2 long, tokens array<long>, places array<int>, items binary"
 
@@ -73,7 +75,7 @@ def near_duplicates(
         df.write.parquet(f"{base}/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
-    blocks = stored(to_blocks(docs, id_col, text_col), "blocks")
+    blocks = stored(to_blocks(docs, id_col, text_col, block_bytes=BLOCK_BYTES), "blocks")
     parts = key_parts(blocks.agg(F.sum("n_words")).first()[0] or 0)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -44,7 +44,7 @@ def unpack(data: bytes, dtype, ascending: bool = False) -> np.ndarray:
     return np.cumsum(values, dtype=dtype) if ascending else values
 
 
-def to_blocks(docs: DataFrame, id_col: str, text_col: str, flag=None) -> DataFrame:
+def to_blocks(docs: DataFrame, id_col: str, text_col: str, flag=None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per block of texts: ``ids``, ``flags`` (one boolean a text), ``sizes`` (words a
     text), ``codes`` (the words, numbered inside the block) and ``words`` (their hashes)."""
 
@@ -52,7 +52,7 @@ def to_blocks(docs: DataFrame, id_col: str, text_col: str, flag=None) -> DataFra
         serial = TaskContext.get().partitionId() << 20
         for batch in batches:
             ids, texts, flags = batch.columns
-            for first, last in slices(np.diff(text_bytes(texts)[1]) + 1, BLOCK_BYTES):
+            for first, last in slices(np.diff(text_bytes(texts)[1]) + 1, block_bytes):
                 own = ids.slice(first, last - first)
                 hashes, sizes = hash_words(texts.slice(first, last - first))
                 codes, words = pd.factorize(hashes)
