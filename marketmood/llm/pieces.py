@@ -51,7 +51,8 @@ class PieceEncoder:
         # Merges of a BPE model are numbered, so its scores are whole numbers.
         self.merges = all(s == int(s) for s in self.scores.values())
         self.unseen = min(self.scores.values(), default=0.0) - 10
-        self.encoded: dict[str, tuple[int, ...]] = {}
+        self.encoded: dict[str, bytes] = {}  # ids as 32-bit integers
+        self.single = [i.to_bytes(4, "little") for i in range(size)]
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def _apart(self, left: str, right: str) -> bool:
@@ -72,7 +73,7 @@ class PieceEncoder:
     def _encode_words(self, words: list[str]) -> None:
         """Encode ``words`` (sorted, distinct): one walk of their trie."""
         ids, scores, apart, pairs, merges = self.ids, self.scores, self._apart, self.pairs.get, self.merges
-        pieces, totals, before = [""], [0.0], ""
+        pieces, totals, before, single = [""], [0.0], "", self.single
         for word in words:
             shared = 0
             for a, b in zip(before, word):
@@ -111,7 +112,7 @@ class PieceEncoder:
                     out += [self.byte_ids[b] for b in piece.encode()]
                 elif not out or out[-1] != self.model.unk_id():
                     out.append(self.model.unk_id())
-            self.encoded[word] = tuple(out)
+            self.encoded[word] = b"".join([single[i] for i in out])
             before = word
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -122,10 +123,10 @@ class PieceEncoder:
             self.pairs.clear()
         self._encode_words(sorted(set(chain.from_iterable(split)) - self.encoded.keys()))
         for words in split:
-            yield np.fromiter(chain.from_iterable(map(self.encoded.__getitem__, words)), np.int32)
+            yield np.frombuffer(b"".join(map(self.encoded.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
 
