@@ -19,8 +19,8 @@ from pyspark.sql.functions import pandas_udf
 # A token is a maximal run of Unicode letters or decimal digits.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
-# Combining marks: only text holding one can change under NFC composition.
-_COMBINING = r"\p{M}"
+# NFC can change only text with a character from U+0300 on.
+_MAY_CHANGE = r"[^\x{0}-\x{2FF}]"
 
 
 def _col(c) -> Column:
@@ -33,9 +33,9 @@ def _nfc_batch(s: pd.Series) -> pd.Series:
 
 
 def nfc(text) -> Column:
-    """Unicode NFC form; text without combining marks is already NFC and skips Python."""
+    """Unicode NFC form; text below U+0300 is already NFC and skips Python."""
     c = _col(text)
-    return F.coalesce(_nfc_batch(F.when(c.rlike(_COMBINING), c)), c)
+    return F.coalesce(_nfc_batch(F.when(c.rlike(_MAY_CHANGE), c)), c)
 
 
 def tokens(text) -> Column:
@@ -63,7 +63,8 @@ _HIDDEN = (
     r"|<style\b[^>]*>.*?(?:</style\s*>|$)"
 )
 # Start/end tags (quoted attribute values may hold '>'), declarations and processing instructions.
-_TAG = r"""(?s)</?[A-Za-z][^\s/>]*(?:[^>"']|"[^"]*"|'[^']*')*>|<![^>]*>|<\?[^>]*>"""
+# A quote opens a value only after '='. Possessive quantifiers keep long tags off the stack.
+_TAG = r"""(?s)</?[A-Za-z][^\s/>]*+(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>|<![^>]*+>|<\?[^>]*+>"""
 
 
 @pandas_udf(T.StringType())

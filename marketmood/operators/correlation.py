@@ -178,7 +178,7 @@ def correlation_report(
     scope = ["scope"]
     same = same_day(scoped, scope).select("scope", F.lit("same_day").alias("metric"), F.lit(0).alias("lag"), "r", "n")
     complete = (
-        same_day(scoped.where((F.col("scope") == "all") & F.col("weight").isNotNull() & F.col("change").isNotNull()), scope)
+        same_day(scoped.where("scope = 'all'"), scope)  # incomplete rows don't count as pairs
         .select("scope", F.lit("same_day_complete").alias("metric"), F.lit(0).alias("lag"), "r", "n")
     )
     week = weekly(scoped, scope, cal).select("scope", F.lit("weekly").alias("metric"), F.lit(0).alias("lag"), "r", "n")

@@ -38,22 +38,21 @@ class Element:
 
     def iter(self):
         """Descendant elements in document order."""
-        for c in self.children:
-            if isinstance(c, Element):
-                yield c
-                yield from c.iter()
+        waiting = self.elements()[::-1]
+        while waiting:
+            e = waiting.pop()
+            yield e
+            waiting += e.elements()[::-1]
 
     def text(self) -> str:
         parts: list[str] = []
-
-        def walk(e: Element) -> None:
-            for c in e.children:
-                if isinstance(c, str):
-                    parts.append(c)
-                else:
-                    walk(c)
-
-        walk(self)
+        waiting: list = [self]
+        while waiting:
+            c = waiting.pop()
+            if isinstance(c, str):
+                parts.append(c)
+            else:
+                waiting += c.children[::-1]
         return "".join(parts)
 
 
@@ -63,6 +62,11 @@ class _Builder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections such as ``<![x[ ... ]]>`` like comments; one left open runs to the end."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
     def _close_to(self, tag: str, boundary: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag

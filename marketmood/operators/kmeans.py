@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from marketmood.session import shared_dir
 
 SEED = 42
-MAX_PASSES = 300
-# The elbow compares costs across k, so its runs stop after this many passes if not settled.
-ELBOW_PASSES = 40
+# A guard against endless runs; reaching it is an error, never a result.
+MAX_PASSES = 5_000
 SAMPLE_POINTS = 10_000
 
 Centres = list[tuple[int, float, float]]
@@ -142,7 +141,10 @@ def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED,
     instead of recomputing the panel, and a lost executor only re-reads it."""
     points = _spread_and_checkpoint(points)
     xy = _sample(points, seed)
-    runs = {k: plus_plus(xy, k, seed) for k in ks if k >= 1 and len(xy)}
+    # Clusters are numbered by their centres before every pass, so that a point as near to two
+    # centres goes to the lower number, not to the one seeded first.
+    numbered = lambda cs: [(i, w, c) for i, (w, c) in enumerate(sorted((w, c) for _, w, c in cs))]
+    runs = {k: numbered(plus_plus(xy, k, seed)) for k in ks if k >= 1 and len(xy)}
     done: dict[int, list[tuple[int, float, float, int]]] = {}
     for _ in range(max_passes):
         if not runs:
@@ -161,11 +163,9 @@ def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED,
                 done[k] = [(cid, w, c, got[cid][2]) for cid, w, c in cur]
             else:
                 nxt[k] = new
-        runs = nxt
+        runs = {k: numbered(cs) for k, cs in nxt.items()}
     if runs:
-        stats = _pass(points, runs)
-        for k, cur in runs.items():
-            done[k] = [(cid, w, c, stats[k].get(cid, (w, c, 0))[2]) for cid, w, c in cur]
+        raise RuntimeError(f"k-means for k = {sorted(runs)} hasn't settled after {max_passes} passes")
     return done
 
 
@@ -182,10 +182,10 @@ def centres(points: DataFrame, ks: Sequence[int] = range(2, 6), seed: int = SEED
 
 def elbow(points: DataFrame, ks: Sequence[int] = range(1, 20), seed: int = SEED) -> DataFrame:
     """``(k, inertia)``: within-cluster sum of squares after Lloyd passes for each ``k`` (at the
-    fixed point, or after ``ELBOW_PASSES`` passes; ``k = 1`` in closed form); all ``k`` share
+    fixed point; ``k = 1`` in closed form); all ``k`` share
     each pass and the final cost job."""
     pts = _spread_and_checkpoint(points)
-    found = lloyd(pts, [k for k in ks if k > 1], seed, ELBOW_PASSES)
+    found = lloyd(pts, [k for k in ks if k > 1], seed)
     costs = [
         F.sum(F.least(*[_dist(w, c) for _, w, c, _ in cs]) if len(cs) > 1 else _dist(cs[0][1], cs[0][2])).alias(f"k{k}")
         for k, cs in sorted(found.items())

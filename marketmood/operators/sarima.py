@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 SEASON = 7
 CHOSEN_ORDER = (0, 0, 2, 1, 1, 2)
 Z975 = NormalDist().inv_cdf(0.975)
-MAX_ITER = 30
+# A fit that hasn't converged by then is an error, never a result.
+MAX_ITER = 500
 
 
 def full_grid(max_order: int = 2) -> list[tuple[int, int, int, int, int, int]]:
@@ -139,6 +140,9 @@ def fit(y: np.ndarray, order: Order, skip: int | None = None):
             lam *= 4
         if not improved or rel < 1e-8:
             break
+    else:
+        if order.k:
+            raise ValueError(f"not converged after {MAX_ITER} steps")
     if not np.isfinite(sse):
         raise ValueError("sum of squares is not finite")
     n = len(e)
@@ -252,8 +256,9 @@ def coefficients(series: DataFrame, order: tuple[int, ...] = CHOSEN_ORDER, s: in
         sid = pdf["series_id"].iloc[0]
         try:
             _, _, res = _fit_one(pdf, order, s)
-        except Exception:
-            return pd.DataFrame(columns=["series_id", "term", "coef", "std_err", "z", "p_value", "ci_low", "ci_high"])
+        except Exception as exc:  # the series stays visible, with the reason in place of a term
+            return pd.DataFrame([{"series_id": sid, "term": f"error: {exc}", **dict.fromkeys(
+                ["coef", "std_err", "z", "p_value", "ci_low", "ci_high"], float("nan"))}])
         rows = []
         nd = NormalDist()
         for name, c, se in zip(Order(*order, s=s).names(), res["theta"], res["se"]):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmood.session import run_dir
@@ -12,9 +14,17 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, name)
 
 
+def run_folder(path: str) -> str:
+    """A new folder under ``path`` for what this run writes."""
+    return f"{path}/run-{uuid.uuid4().hex[:12]}"
+
+
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and return the stored
-    table; reading it back cuts the lineage of everything that produced it."""
+    """Write ``df`` as Parquet in a folder of this run under ``path`` and return the stored table.
+
+    A job can so run again into the same ``path`` without touching what an earlier run left
+    there. Reading the table back cuts the lineage of everything that produced it."""
+    path = run_folder(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -13,7 +13,7 @@ from marketmood.operators.correlation import ABSOLUTE, YEARLESS
 from marketmood.operators import scores as score_ops
 from marketmood.sources.tables import read_table
 from marketmood.plans import inputs
-from marketmood.plans.output import output_dir, store
+from marketmood.plans.output import output_dir, run_folder, store
 from marketmood.sources.panel_csv import read_panel_csv, write_panel_csv
 
 SYMBOL = inputs.DEFAULT_SYMBOL
@@ -28,8 +28,8 @@ def news_market_panel(spark: SparkSession, tables_dir: str, symbol: str = SYMBOL
     out = output_dir(spark, "news_market_panel", out_dir)
     read_scores = inputs.score_rows(spark, tables_dir)
     read_market = inputs.market_rows(spark, tables_dir, [symbol])
-    read_scores.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine/scores")
-    read_market.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine/quotes")
+    store(read_scores.quarantine, f"{out}/quarantine/scores")
+    store(read_market.quarantine, f"{out}/quarantine/quotes")
     p = panel.news_market_panel(score_ops.normalise_scores(read_scores.scores), read_market.returns)
     write_panel_csv(p, f"{out}/panel")
     return read_panel_csv(spark, f"{out}/panel")
@@ -168,7 +168,7 @@ def weekly_chart_tables(spark: SparkSession, tables_dir: str, chart_specs=None,
     header row, one folder per chart."""
     out = output_dir(spark, "weekly_chart_tables", out_dir)
     tables = store(charts.weekly_chart_tables(inputs.study_panel(spark, tables_dir), chart_specs), f"{out}/tables")
-    tables.write.mode("errorifexists").option("header", True).partitionBy("chart").csv(f"{out}/csv")
+    tables.write.mode("errorifexists").option("header", True).partitionBy("chart").csv(run_folder(f"{out}/csv"))
     return tables
 
 
@@ -234,7 +234,7 @@ def read_score_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Typed, dated scorer rows; unusable rows are stored apart with their reason."""
     out = output_dir(spark, "read_score_files", out_dir)
     read = inputs.score_rows(spark, tables_dir)
-    read.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    store(read.quarantine, f"{out}/quarantine")
     return read.scores
 
 
@@ -254,5 +254,5 @@ def market_returns(spark: SparkSession, tables_dir: str, symbols=None, out_dir:
     """Dated daily changes per instrument; quote rows with unreadable dates are stored apart."""
     out = output_dir(spark, "market_returns", out_dir)
     read = inputs.market_rows(spark, tables_dir, symbols)
-    read.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    store(read.quarantine, f"{out}/quarantine")
     return read.returns

@@ -23,7 +23,7 @@ def read_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Dated corpus lines; rows whose file name gives no valid date are stored apart."""
     out = output_dir(spark, "read_corpus", out_dir)
     read = inputs.corpus_lines(spark, tables_dir)
-    read.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    store(read.quarantine, f"{out}/quarantine")
     return read.lines
 
 
@@ -124,16 +124,19 @@ def incremental_daily_scores(spark: SparkSession, tables_dir: str, checkpoint: s
                              out_dir: str | None = None) -> DataFrame:
     """Score only the days after ``checkpoint`` and append them to the stored daily scores.
 
-    The store is first given the days up to the checkpoint (as an earlier run would have left
-    it); the new batch is appended by partition overwrite, then the checkpoint advances to the
+    A store without a checkpoint is first given the days up to ``checkpoint``; one that has its own
+    goes on from there, whatever ``checkpoint`` says. The new batch is appended by partition overwrite, then the checkpoint advances to the
     batch's last day. Returns the batch."""
     out = output_dir(spark, "incremental_daily_scores", out_dir)
     store_path = f"{out}/daily_scores"
     lines = inputs.corpus_lines(spark, tables_dir).lines
     model = inputs.supplied_model(spark, tables_dir)
-    earlier = lines.where(F.col("date") <= F.lit(checkpoint).cast("date"))
-    append_daily_scores(daily_scores(spark, tables_dir, lines=earlier, model=model), store_path)
-    write_checkpoint(spark, store_path, checkpoint)
+    stored = read_checkpoint(spark, store_path)
+    if stored is None:
+        earlier = lines.where(F.col("date") <= F.lit(checkpoint).cast("date"))
+        append_daily_scores(daily_scores(spark, tables_dir, lines=earlier, model=model), store_path)
+        write_checkpoint(spark, store_path, checkpoint)
+    checkpoint = stored or checkpoint
     batch_path = f"{out}/batch"
     batch = store(daily_scores(spark, tables_dir, lines=corpus.since_checkpoint(lines, checkpoint), model=model), batch_path)
     append_daily_scores(batch, store_path)

@@ -17,7 +17,8 @@ PANEL_CSV_SCHEMA = T.StructType([
 def write_panel_csv(panel: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with the panel as headerless CSV (nulls as empty fields)."""
     out = panel.select(F.date_format("date", "yyyyMMdd").alias("date"), "origin", "weight", "change")
-    out.write.mode("overwrite").option("header", False).csv(path)
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(header=False, **keep).csv(path)
 
 
 class MalformedPanelFile(ValueError):
