@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Encoded words and checked pairs that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Characters of text that are encoded at once, apart from longer single texts.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_500_000
 
 
 class PieceEncoder:
@@ -53,7 +53,7 @@ class PieceEncoder:
         self.unseen = min(self.scores.values(), default=0.0) - 10
         self.encoded: dict[str, bytes] = {}  # ids as 32-bit integers
         self.single = [i.to_bytes(4, "little") for i in range(size)]
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both ids in one number
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of ``left + right`` ends with just these two pieces."""
@@ -67,7 +67,9 @@ class PieceEncoder:
             if at < 0:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        known = self.pairs[left, right] = parts == [left, right]
+        known = parts == [left, right]
+        if left in self.ids and right in self.ids:
+            self.pairs[self.ids[left] << 32 | self.ids[right]] = known
         return known
 
     def _encode_words(self, words: list[str]) -> None:
@@ -85,14 +87,16 @@ class PieceEncoder:
                 last, total = word[end - 1], None
                 for start in range(end - 1, max(-1, end - self.longest - 1), -1):
                     piece = word[start:end]
-                    if piece not in ids and end - start > 1:
+                    code = ids.get(piece)
+                    if code is None and end - start > 1:
                         continue
                     if merges:
                         if not start:
                             last = piece
                             break
                         left = pieces[start]
-                        known = pairs((left, piece))
+                        before_code = ids.get(left)
+                        known = None if code is None or before_code is None else pairs(before_code << 32 | code)
                         if known or known is None and apart(left, piece):
                             last = piece
                             break
