@@ -50,8 +50,3 @@ def round_half_away(c, scale: int = 2) -> Column:
     never returns -0.0, which is the rule the study uses.
     """
     return F.round(_col(c), scale)
-
-
-def is_nan_or_null(c) -> Column:
-    c = _col(c)
-    return c.isNull() | F.isnan(c)

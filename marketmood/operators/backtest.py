@@ -68,15 +68,6 @@ def label_hits(signals: DataFrame, up_signal: str = "SELL") -> DataFrame:
     )
 
 
-def horizon_returns(daily: DataFrame) -> DataFrame:
-    """The three horizons of one daily indicator table, tagged ``horizon``."""
-    return (
-        daily.withColumn("horizon", F.lit("same_day"))
-        .unionByName(next_day_return(daily).withColumn("horizon", F.lit("next_day")))
-        .unionByName(two_day_return(daily).withColumn("horizon", F.lit("two_day")))
-    )
-
-
 def hit_rate(daily: DataFrame, threshold: float = 0.5, up_signal: str = "SELL") -> DataFrame:
     """``(horizon, correct, total, accuracy)`` for the same day, next day and two days;
     ``accuracy`` is null when ``total`` is 0. Each horizon is one global aggregate."""

@@ -46,7 +46,7 @@ def latest_front_pages(pages: DataFrame) -> DataFrame:
 def front_page_corpus(pages: DataFrame) -> DataFrame:
     """``(origin, date, pos, text)``: lines of the latest usable fetch of each origin and day."""
     winners = broadcast_if_small(latest_front_pages(pages))
-    text = page_text(pages)
+    text = page_text(pages.join(winners.select("page_id"), "page_id", "left_semi"))  # others aren't parsed
     return text.join(winners, "page_id", "inner").select("origin", "date", "pos", "text")
 
 

@@ -127,7 +127,8 @@ def week_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, tables_dir: str, cal, name: str, out_dir: str | None) -> DataFrame:
     out = output_dir(spark, name, out_dir)
-    scoped = panel.scoped_slices(inputs.study_panel(spark, tables_dir))
+    aligned = store(inputs.study_panel(spark, tables_dir), f"{out}/panel")  # every figure reads it again
+    scoped = panel.scoped_slices(aligned)
     return store(correlation.correlation_report(scoped, cal), f"{out}/report")
 
 
@@ -205,16 +206,20 @@ def two_day_return(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hit_rate(spark: SparkSession, tables_dir: str, threshold: float = 0.5, up_signal: str = "SELL") -> DataFrame:
-    return backtest.hit_rate(daily_indicator(spark, tables_dir), threshold, up_signal)
+    daily = store(daily_indicator(spark, tables_dir), output_dir(spark, "hit_rate", None))
+    return backtest.hit_rate(daily, threshold, up_signal)
 
 
 def signal_hit_rates(spark: SparkSession, tables_dir: str, threshold: float = 0.5, up_signal: str = "SELL",
                      out_dir: str | None = None) -> DataFrame:
-    """Hit rates of the three horizons on the filled and on the complete panel, stored."""
+    """Hit rates of the three horizons on the filled and on the complete panel, stored.
+
+    The horizons share one stored indicator table per panel, one row a day."""
     out = output_dir(spark, "signal_hit_rates", out_dir)
-    fp = filled_panels(spark, tables_dir)
+    fp = panel.filled_daily_panel(store(inputs.study_panel(spark, tables_dir), f"{out}/panel"))
     parts = [
-        backtest.hit_rate(backtest.daily_indicator(table), threshold, up_signal).withColumn("panel", F.lit(name))
+        backtest.hit_rate(store(backtest.daily_indicator(table), f"{out}/indicator/{name}"), threshold, up_signal)
+        .withColumn("panel", F.lit(name))
         for name, table in (("filled", fp.filled), ("complete", fp.complete))
     ]
     rates = parts[0].unionByName(parts[1]).select("panel", "horizon", "correct", "total", "accuracy")

@@ -1,11 +1,16 @@
 """Odd inputs that jobs must survive: broken pages, constant series, blanks, second runs."""
 
+import datetime as dt
+import math
+
 from pyspark.sql import functions as F
 
 from marketmood.functions.stats import pearson
 from marketmood.functions.text import nfc, visible_lines
 from marketmood.operators.html_tree import Element, _Builder
 from marketmood.operators.kmeans import centres
+from marketmood.operators.pages import front_page_corpus
+from marketmood.operators.sentiment import LexiconModel, score_lines
 from marketmood.plans import text
 from marketmood.sources.panel_csv import read_panel_csv, write_panel_csv
 
@@ -53,3 +58,23 @@ def test_incremental_scores_run_again(spark, sf_dir, tmp_path):
     assert first.count() > 0 and text.incremental_daily_scores(spark, sf_dir, out_dir=str(tmp_path)).count() == 0
     again = text.read_daily_store(spark, f"{tmp_path}/daily_scores")
     assert again.count() == n == again.select("origin", "date").distinct().count()
+
+
+def test_front_page_corpus_reads_the_latest_usable_fetch(spark):
+    day = lambda hour: dt.datetime(2019, 3, 4, hour)
+    rows = [  # made-up pages
+        (1, "diario", "u", day(8), 200, "<p>old</p>"),
+        (2, "diario", "u", day(9), 200, "<p>first</p><p>second</p>"),
+        (3, "diario", "u", day(10), 503, None),
+        (4, "gaceta", "u", day(7), 200, ""),
+    ]
+    fetched = spark.createDataFrame(rows, "page_id long, origin string, url string, fetched_at timestamp_ntz, status int, html string")
+    got = [tuple(r) for r in front_page_corpus(fetched).orderBy("pos").collect()]
+    assert got == [("diario", dt.date(2019, 3, 4), 1, "first"), ("diario", dt.date(2019, 3, 4), 2, "second")]
+
+
+def test_null_text_scores_the_bias(spark):
+    model = LexiconModel(spark.createDataFrame([(0.0,)], "bias double"), spark.createDataFrame([("sube", 1.0)], "token string, weight double"))
+    lines = spark.createDataFrame([(1, None), (2, "Sube, sube")], "pos int, text string")
+    got = dict(score_lines(lines, model).collect())
+    assert got[1] == 0.5 and abs(got[2] - 1 / (1 + math.exp(-2))) < 1e-12
