@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     ``folder``, on storage that all executors share.
     """
     spark = edges.sparkSession
-    edges.where("a <> b").select("a", "b").write.parquet(f"{folder}/edges-0")
-    left = spark.read.parquet(f"{folder}/edges-0")
+    edges.select("a", "b").write.parquet(f"{folder}/edges-0")
+    edges = spark.read.parquet(f"{folder}/edges-0")
+    left = edges.where("a <> b")
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     turn = 0
     while not left.isEmpty():

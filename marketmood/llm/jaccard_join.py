@@ -6,9 +6,11 @@ same prefix and size form a group; pairs of groups that share a prefix shingle a
 and position, and only then expanded to their members, whose whole sets are compared.
 
 The result names components, not pairs, so pairs inside a component already found are not
-needed: a first pass compares each group with one other per shingle, which joins most copies at
-a cost proportional to their number, and the second pass compares everything that could still
-link two different components. Identical sets are one document throughout.
+needed: a first pass compares each group with one other per shingle, the one with the fewest rarer
+shingles, which joins most copies at a cost proportional to their number. The second pass compares
+everything that could still link two different components; there, a bitmap of each set rules out
+inside the join nearly all texts that are alike but not alike enough. Identical sets are one document
+throughout.
 """
 
 from __future__ import annotations
@@ -30,7 +32,11 @@ MIN_PERCENT = 75
 #: Nearly every shingle is rare, so small blocks repeat few keys and save memory.
 BLOCK_BYTES = 6 * 2**20
 SETS = "node long, doc_id long, n_shingles long, s1 long, s2 long"
-PREFIXES = "node long, n long, g1 long, g2 long, tokens array<long>, places array<int>, items binary"
+PREFIXES = "node long, n long, g1 long, g2 long, tokens array<long>, places array<int>, items binary, marks array<long>"
+#: Bits of a set's bitmap, a multiple of 64. Two bitmaps never differ in more bits than their sets in shingles.
+MARK_BITS = 1024
+#: Pairs of rows of one shingle that a task compares; the rows of more frequent ones are split.
+PAIRS_A_SHARE = 250_000
 
 
 def _sets(row, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +63,12 @@ def _distinct(items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ordered[start], counts, where
 
 
+def _marks(items: np.ndarray) -> np.ndarray:
+    """For each of ``MARK_BITS`` remainders, whether an odd number of shingles has it, as 64-bit numbers."""
+    odd = np.bincount((items % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
@@ -128,7 +140,7 @@ def near_duplicates(
                     turn = np.arange(1, len(prefix) + 1, dtype=np.uint64)
                     out.append((
                         (row.block << 20) + i, n, *(int(mix(prefix + turn * np.uint64(s)).sum().view(np.int64)) for s in (3, 5)),
-                        prefix[places].view(np.int64), places.astype(np.int32), pack(mine, True)))
+                        prefix[places].view(np.int64), places.astype(np.int32), pack(mine, True), _marks(mine)))
         return pd.DataFrame(out, columns=[c.split()[0] for c in PREFIXES.split(", ")])
 
     documents = stored(
@@ -161,11 +173,11 @@ def near_duplicates(
         items = documents.select("node", "items")
         return pairs.join(items.toDF("a", "left"), "a").join(items.toDF("b", "right"), "b").mapInPandas(compare, "a long, b long")
 
-    # First pass: each group with the smallest one of like size that shares a shingle, and each
-    # member with the first of its group.
+    # First pass: each group with the one of like size that shares a shingle and has the fewest rarer
+    # ones (among edited copies, the least edited), and each member with the first of its group.
     band = F.floor(F.log("n") / -np.log((min_percent + 100) / 200)).alias("band")
     banded = postings.select("*", band)
-    hubs = banded.groupBy("token", "band").agg(F.min(F.struct("n", "group", "place")).alias("hub"))
+    hubs = banded.groupBy("token", "band").agg(F.min(F.struct("place", "n", "group")).alias("hub"))
     near = banded.alias("p").join(hubs.select("token", "band", "hub.*").alias("h"), ["token", "band"]).where(
         (F.col("p.group") != F.col("h.group")) & possible("p", "h")).select(F.col("h.group").alias("a"), F.col("p.group").alias("b"))
     inside = members.where("node <> group").select(F.col("group").alias("a"), F.col("node").alias("b"))
@@ -173,14 +185,22 @@ def near_duplicates(
     found = connected_components(links(pairs), f"{base}/first")
 
     # Second pass: all other group pairs whose members lie in different components. For each
-    # shingle, the rows outside its most frequent component meet all its rows.
+    # shingle, the rows outside its most frequent component meet all its rows. Where a group has one
+    # member in a component, that member's bitmap stands for it.
     placed = stored(members.join(found, "node", "left").select("node", "group", F.coalesce("component", "node").alias("component")), "placed")
+    marks = [f"m{i}" for i in range(MARK_BITS // 64)]
+    single = placed.groupBy("group", "component").agg(F.min("node").alias("node"), F.count("*").alias("members")).join(
+        documents.select("node", "marks"), "node").select("group", "component", (F.col("members") == 1).alias("alone"), *(F.col("marks")[i].alias(m) for i, m in enumerate(marks)))
     units = postings.join(placed.select("group", "component").distinct(), "group")
     per_token = units.groupBy("token", "component").count().groupBy("token").agg(
-        F.max_by("component", "count").alias("most"), F.count("*").alias("n_components")).where("n_components > 1")
-    open_units = stored(units.join(per_token, "token"), "open")
-    few, every = open_units.where("component <> most").alias("x"), open_units.alias("y")
-    across = few.join(every, "token").where((F.col("x.component") != F.col("y.component")) & possible("x", "y")).select(
+        F.max_by("component", "count").alias("most"), F.count("*").alias("n_components"), F.sum("count").alias("rows"), F.max("count").alias("at_most")).where(
+        "n_components > 1").withColumn("shares", F.ceil(F.col("rows") * (F.col("rows") - F.col("at_most")) / PAIRS_A_SHARE)).drop("rows", "at_most")
+    open_units = stored(units.join(per_token, "token").join(single, ["group", "component"]), "open")
+    differing = sum((F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}"))) for m in marks), F.lit(0))
+    alike = ~F.col("x.alone") | ~F.col("y.alone") | ((100 + min_percent) * differing <= (100 - min_percent) * (F.col("x.n") + F.col("y.n")))
+    few = open_units.where("component <> most").withColumn("share", F.pmod(F.xxhash64("group"), "shares")).alias("x")
+    every = open_units.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).alias("y")
+    across = few.join(every, ["token", "share"]).where((F.col("x.component") != F.col("y.component")) & possible("x", "y") & alike).select(
         F.col("x.group").alias("g"), F.col("x.component").alias("c"), F.col("y.group").alias("h"), F.col("y.component").alias("d")).distinct()
     side = lambda node, group, component: placed.select(
         F.col("node").alias(node), F.col("group").alias(group), F.col("component").alias(component))
