@@ -83,6 +83,23 @@ def read_corpus(raw: DataFrame) -> CorpusRead:
     return CorpusRead(lines, quarantine)
 
 
+def captured_lines(raw: DataFrame) -> DataFrame:
+    """Dated lines of every capture, ``(origin, date, path, captured_at, pos, text)``, with the row's
+    id as ``pos``.
+
+    For jobs that don't need a line's place in its day: nothing is numbered, so no text is
+    shuffled. ``latest_captures`` then drops what a later capture replaced."""
+    return dated_lines(raw).where(F.col("date").isNotNull()).select(
+        "origin", "date", "path", "captured_at", F.col("line_id").alias("pos"), "text"
+    )
+
+
+def latest_captures(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Those ``rows`` whose ``path`` has no later capture among the stored lines ``raw``."""
+    latest = raw.groupBy("path").agg(F.max("captured_at").alias("captured_at"))
+    return rows.join(latest, ["path", "captured_at"], "left_semi")
+
+
 def clean_lines(
     lines: DataFrame, longer_than: int = 30, blocked: Sequence[str] = BLOCKED_MARKERS
 ) -> DataFrame:

@@ -55,21 +55,24 @@ def filter_scores(spark: SparkSession, tables_dir: str, low: float = LOW, high:
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean of kept line scores over uncleaned lines (model 1, low 0.1)."""
-    return sentiment.daily_sentiment(filter_scores(spark, tables_dir))
+    return daily_scores(spark, tables_dir, clean=False).select("origin", "date", "weight", "n_lines")
 
 
 def daily_scores(spark: SparkSession, tables_dir: str, model_id: int = inputs.DEFAULT_MODEL,
                  clean: bool = True, low: float = LOW, lines: DataFrame | None = None,
                  model: sentiment.LexiconModel | None = None) -> DataFrame:
-    """Corpus lines -> (optionally) clean -> score -> drop scores below ``low`` -> daily means."""
+    """Captured lines -> (optionally) clean -> score -> drop scores below ``low`` -> daily means.
+
+    Replaced captures are dropped after scoring, so that only scores are shuffled, never text."""
+    raw = read_table(spark, tables_dir, "news_lines")
     if lines is None:
-        lines = inputs.corpus_lines(spark, tables_dir).lines
+        lines = corpus.captured_lines(raw)
     if clean:
         lines = corpus.clean_lines(lines)
     if model is None:
         model = inputs.supplied_model(spark, tables_dir, model_id)
     kept = sentiment.filter_scores(sentiment.score_lines(lines, model), low)
-    return sentiment.daily_sentiment(kept).select(*DAILY_COLUMNS)
+    return sentiment.daily_sentiment(corpus.latest_captures(kept, raw)).select(*DAILY_COLUMNS)
 
 
 def daily_sentiment_scores(spark: SparkSession, tables_dir: str, model_id: int = inputs.DEFAULT_MODEL,
@@ -129,7 +132,7 @@ def incremental_daily_scores(spark: SparkSession, tables_dir: str, checkpoint: s
     batch's last day. Returns the batch."""
     out = output_dir(spark, "incremental_daily_scores", out_dir)
     store_path = f"{out}/daily_scores"
-    lines = inputs.corpus_lines(spark, tables_dir).lines
+    lines = corpus.captured_lines(read_table(spark, tables_dir, "news_lines"))
     model = inputs.supplied_model(spark, tables_dir)
     stored = read_checkpoint(spark, store_path)
     if stored is None:
