@@ -4,7 +4,8 @@ Every paragraph earns points for its length and its commas and passes them to it
 full to its parent and less to those above; an element's points are discounted by the share of its
 text that lies in links. The element with the most points is the article's container, and its
 siblings are kept with it if they hold similar prose. Navigation, forms, adverts, notices and
-reader comments are left out before anything is scored.
+reader comments are left out before anything is scored. An element that only looks like one of them
+by its name, but holds the article itself, stays.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:
 # Elements whose content is raw text, not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "canvas", "object", "audio", "video"}
+LEFT_OUT = {"button", "select", "datalist", "head", "canvas", "object", "audio", "video"}
+ASIDES = {"nav", "footer", "aside", "dialog", "menu"}
+FIELD_NAMES = {"label", "legend"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -38,21 +41,32 @@ UNLIKELY = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|subscription|"
     r"comments?|commentlist|disqus|respond|replies|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|footer|header|masthead|"
     r"related|recommended|share|sharing|social|widget|pagination|pager|toolbar|login|signup|alert|skip-link)(?:$|[\s_-])", re.I)
+# Text of others than the author; it is never the article, however long it is.
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|comments?|commentlist|disqus|respond|replies)(?:$|[\s_-])", re.I)
+# Classes that say what else is on the page (has-sidebar), and those of an element with content.
+STATES = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without)[_-]\S+", re.I)
+CONTENT = re.compile(r"(?:^|\s)(?:article|content|entry|main|page|post|site|story|wrapper|container)(?:$|\s)", re.I)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 
 
+# What an element's tag and attributes say of it: part of the article for all they tell, a side block
+# unless it holds the article, text of others or an aside, and never to be shown.
+PLAIN, SIDE, OTHER, NEVER = range(4)
+
+
 class Element:
-    __slots__ = ("tag", "parent", "children", "out", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "kind", "out", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Element | None, kind: int = PLAIN):
+        self.tag, self.parent, self.kind, self.out = tag, parent, kind, False
         self.children: list[Element | str] = []
         self.points = self.chars = self.linked = 0.0
 
 
 def _tree(html: str) -> tuple[Element, list[Element]]:
     """Forgiving element tree and its elements in page order (parents first); text is a child."""
-    top = here = Element("", None, False)
+    top = here = Element("", None)
     order, open_tags, at, low = [top], {}, 0, None
     while (m := MARKUP.search(html, at)) is not None:
         if m.start() > at:
@@ -69,7 +83,7 @@ def _tree(html: str) -> tuple[Element, list[Element]]:
                 open_tags[tag] -= 1
                 here = here.parent
             elif tag in ("p", "br"):
-                here.children.append(Element("br", here, here.out))
+                here.children.append(Element("br", here))
             continue
         if tag not in INLINE and tag not in VOID and open_tags.get("p"):
             up = here  # a block ends an open paragraph, if no other block lies between
@@ -87,7 +101,7 @@ def _tree(html: str) -> tuple[Element, list[Element]]:
                 while here is not up.parent:
                     open_tags[here.tag] -= 1
                     here = here.parent
-        node = Element(tag, here, here.out or _left_out(tag, m[3], bool(open_tags.get("article"))))
+        node = Element(tag, here, _kind(tag, m[3], open_tags))
         here.children.append(node)
         order.append(node)
         if tag in RAW:
@@ -105,18 +119,62 @@ def _tree(html: str) -> tuple[Element, list[Element]]:
     return top, order
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in RAW or tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
+def _kind(tag: str, attributes: str, open_tags: dict[str, int]) -> int:
+    in_article = bool(open_tags.get("article"))
+    if tag in RAW or tag in LEFT_OUT or tag in FIELD_NAMES and open_tags.get("form"):
+        return NEVER
+    kind = OTHER if tag in ASIDES else SIDE if tag == "form" or tag == "header" and not in_article else PLAIN
+    if tag in ("html", "body", "main") or not attributes:
+        return kind
+    names = []
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), next((v for v in values if v), "")
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-        if name == "role" and value.lower() in ROLES or name in ("class", "id") and UNLIKELY.search(value):
-            return True
-    return False
+        if tag != "article" and (name == "hidden" or name == "aria-hidden" and value.lower() == "true"):
+            return NEVER
+        if name == "role" and value.lower() in ROLES and tag != "article":
+            kind = max(kind, SIDE)
+        elif name in ("class", "id"):
+            names.append(STATES.sub("", value))
+    if any(map(FOREIGN.search, names)) and not any(map(CONTENT.search, names)):
+        return OTHER if tag != "article" or in_article else kind
+    return max(kind, SIDE) if tag != "article" and any(map(UNLIKELY.search, names)) else kind
+
+
+def _leave_out(order: list[Element]) -> None:
+    """Set ``out`` for what isn't the article. A side block stays if it holds the page's article or
+    main element or, on a page without one, most of the prose; its own side blocks still go."""
+    prose, depth = {}, {}
+    for node in order:  # parents first
+        up = node.parent
+        node.out = node.kind == NEVER or up is not None and up.out
+        depth[node] = (node.kind != PLAIN) + (depth[up] if up is not None else 0)
+    if not any(depth.values()):
+        return
+    unmarked = 0
+    for node in reversed(order):
+        own = 0 if node.out or node.tag == "a" else sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        unmarked += 0 if depth[node] else own
+        prose[node] = 0 if node.tag == "a" else own + sum(
+            prose[c] for c in node.children if isinstance(c, Element) and not (c.kind == OTHER and c.tag not in ASIDES))
+    total = prose[order[0]]
+    # The page's article lies in the fewest side blocks; a teaser among longer text isn't it.
+    articles = [n for n in order if n.tag in ("article", "main") and n.kind == PLAIN and not n.out and prose[n]]
+    article = min(articles, key=lambda n: (depth[n], -prose[n]), default=None)
+    if article is not None and (prose[article] <= unmarked if depth[article] else 10 * prose[article] < total):
+        article = None
+    around, up = set(), article
+    while up is not None:
+        around.add(up)
+        up = up.parent
+    for node in order:
+        if node.parent is not None and node.parent.out:
+            node.out = True
+        elif node.kind in (SIDE, OTHER):
+            most = 2 * prose[node] > total
+            if node in around:
+                node.out = node.tag in ASIDES and not most
+            else:
+                node.out = node.kind == OTHER or article is not None or not most
 
 
 def _score(order: list[Element]) -> None:
@@ -154,6 +212,7 @@ def extract_main_text(html: str | None) -> str:
     if not html:
         return ""
     top, order = _tree(html)
+    _leave_out(order)
     _score(order)
     best = max((n for n in order if not n.out and n.tag not in INLINE), key=_value)
     kept = [best]

@@ -183,6 +183,23 @@ def test_main_text(spark):
     assert [(r.page_id, r.n_chars) for r in main_text.main_text(df).orderBy("page_id").collect()] == [(1, len(main_text.extract_main_text(page))), (2, 0), (3, 0)]
 
 
+def test_main_text_in_wrappers_named_like_side_blocks():
+    prose = "<p>" + "A sentence, with words. " * 20 + "</p><p>" + "Another one, as long. " * 20 + "</p>"
+    want = main_text.extract_main_text(f"<body>{prose}</body>")
+    side = "<div class=sidebar><p>Beside it, in short.</p></div><div id=comments><p>" + "I disagree, strongly. " * 90 + "</p></div>"
+    assert len(want) > 900
+    for start, end in (
+        ('<div class="content has-sidebar">', "</div>"), ('<div id="page" class="header-fixed">', "</div>"), ('<div class="nav-open"><div id=menu-page>', "</div></div>"),
+        ('<div class="post comments-open">', "</div>"), ("<form action=/><label>Search</label><select><option>all</select><button>Go</button>", "</form>"),
+    ):
+        for text in (prose, f"<article>{prose}</article>", f"<main>{prose}</main>"):
+            assert main_text.extract_main_text(f"<body>{start}{text}{side}{end}<footer>Us, here.</footer></body>") == want, (start, text[:9])
+    teasers = "<div class=related>" + "<article><p>Read this, too, if you like.</p></article>" * 3 + "</div>"
+    assert main_text.extract_main_text(f"<div class=post>{prose}</div>{teasers}") == want
+    assert main_text.extract_main_text(f"<article>{prose}</article><div class=site-footer><p>{'Terms, and more. ' * 200}</p></div>") == want
+    assert main_text.extract_main_text("<div id=root></div><div class=cookie-consent><p>We use cookies, many.</p></div>") == ""
+
+
 def test_toxicity_from_unlabelled_text(spark):
     rng = random.Random(3)  # invented texts; "vile" marks the toxic ones
     texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=40)) for _ in range(900)]
