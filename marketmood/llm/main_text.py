@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors, in
 full to its parent and less to those above; an element's points are discounted by the share of its
-text that lies in links. The element with the most points is the article's container, and its
-siblings are kept with it if they hold similar prose. Navigation, forms, adverts, notices and
+text that lies in links. The element with the most points shows where the article is: the article or
+main element around it is returned whole, and without one, its siblings with prose are kept too. Navigation, forms, adverts, notices and
 reader comments are left out before anything is scored. An element that only looks like one of them
 by its name, but holds the article itself, stays.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -202,6 +203,13 @@ def _value(node: Element) -> float:
     return bonus * node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
 
+def _prose(nodes: list[Element | str], most_linked: float) -> bool:
+    """Whether the nodes have text, and less than the share ``most_linked`` of it in links."""
+    inner = [n for n in nodes if isinstance(n, Element) and not n.out]
+    chars = sum(len(n.strip()) for n in nodes if isinstance(n, str)) + sum(n.chars for n in inner)
+    return chars > 0 and sum(n.linked for n in inner) < most_linked * chars
+
+
 def extract_main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by a line feed.
 
@@ -219,13 +227,21 @@ def extract_main_text(html: str | None) -> str:
     while best.parent is not None and best.tag in PARAGRAPHS:  # a lone paragraph isn't a container
         best = best.parent
         kept = [best]
+    around, up = {}, best
+    while up is not None:
+        around[up.tag] = up  # the outermost of each tag
+        up = up.parent
+    whole = around.get("article") or around.get("main")
+    if whole is not None:
+        best, kept = whole, [whole]
     if best.parent is not None:
         least = 0.2 * _value(best)
-        kept = [
-            s for s in best.parent.children
-            if s is best or isinstance(s, Element) and not s.out and s.chars and s.linked < 0.25 * s.chars
-            and (_value(s) >= least or s.tag in PARAGRAPHS)
-        ]
+        # Bare text and the inline elements in it are judged together, so that prose keeps its links.
+        runs = groupby(best.parent.children, lambda c: None if isinstance(c, str) or c.tag in INLINE or c.tag == "br" else id(c))
+        kept = []
+        for block, run in ((key, list(nodes)) for key, nodes in runs):
+            if best in run or _prose(run, 0.5 if whole is None else 0.25) and (whole is None or block is not None and (_value(run[0]) >= least or run[0].tag in PARAGRAPHS)):
+                kept += run
     blocks: list[list[str]] = [[]]
     stack: list = kept[::-1]
     while stack:

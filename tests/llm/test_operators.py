@@ -200,6 +200,14 @@ def test_main_text_in_wrappers_named_like_side_blocks():
     assert main_text.extract_main_text("<div id=root></div><div class=cookie-consent><p>We use cookies, many.</p></div>") == ""
 
 
+def test_main_text_keeps_short_sections():
+    long, short = "<p>" + "word " * 100 + "</p>", "<p>" + "last " * 96 + "</p>"
+    for tag in ("article", "main", "div"):
+        page = f"<body><{tag}>Bare text first<section>{long * 5}</section><section>{short}</section><div>The end.</div> and bare<br>text with <a href=/>a link</a></{tag}></body>"
+        lines = main_text.extract_main_text(page).split("\n")
+        assert [lines[0], *lines[6:]] == ["Bare text first", ("last " * 96).strip(), "The end.", "and bare text with a link"], tag
+
+
 def test_toxicity_from_unlabelled_text(spark):
     rng = random.Random(3)  # invented texts; "vile" marks the toxic ones
     texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=40)) for _ in range(900)]
