@@ -9,6 +9,7 @@ of a template lies whole in one of them, so the two sets agree in at least
 ``WINDOW / (WINDOW + STEP)`` = 0.8 of their shingles. With four bands of one value each (the least
 and the greatest hash in two orders), a template is a candidate with a probability of at least
 ``1 - 0.2 ** 4`` = 0.998 for every copied window, and longer templates have several. Shorter templates use windows of one shingle, whose MinHash is the shingle itself.
+Templates of fewer words than a shingle are one shingle of all their words.
 """
 
 from __future__ import annotations
@@ -36,9 +37,15 @@ def _bound(value: Column, use) -> Column:
 def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
     """Hashes of the sequences of ``words`` words in order; words are letters and digits in lower
     case. A text with fewer words has none."""
-    split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
-    return _bound(split, lambda w: F.transform(
-        _starts(F.size(w) - words + 1), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(words)])))
+    return _bound(_words(text), lambda w: _hashes(w, _starts(F.size(w) - words + 1), words))
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+
+
+def _hashes(w: Column, starts: Column, words: int) -> Column:
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(words)]))
 
 
 def _starts(n: Column, by: int = 1) -> Column:
@@ -70,8 +77,8 @@ def scan_licenses(
 
     ``templates`` has ``license`` and ``text``, and may have several texts a licence; the best
     one counts. ``containment`` is the share of the template's ``shingles`` that the document holds.
-    Case, punctuation and line breaks don't matter. Null, empty and short texts hold nothing;
-    templates of fewer than five words are refused. Rows that repeat an id are scanned each.
+    Case, punctuation and line breaks don't matter. Null and empty texts hold nothing;
+    templates of fewer than five words must be there word for word, and those without any are refused. Rows that repeat an id are scanned each.
     """
     spark = docs.sparkSession
     templates = license_templates(spark) if templates is None else templates
@@ -79,16 +86,21 @@ def scan_licenses(
     whole = F.slice("h", 1, F.size("h") - F.size("h") % STEP)
     windows = F.transform(F.sequence(F.lit(0), F.size(whole) - WINDOW, F.lit(STEP)), lambda i: window_values(F.slice(whole, i + 1, WINDOW), WINDOW, WINDOW))
     probes = F.when(F.size("h") < WINDOW, F.col("h")).otherwise(F.flatten(windows))
-    known = templates.select("license", F.array_distinct(shingles(F.col("text"))).alias("set"), shingles(F.col("text")).alias("h")).select(
-        "license", "set", F.array_distinct(probes).alias("probes"), (F.size("h") < WINDOW).alias("short")).limit(MAX_TEMPLATES + 1).collect()
+    n = F.size("words")
+    hashes = F.when(n >= SHINGLE_WORDS, shingles(F.col("text"))).when(n > 0, F.array(F.xxhash64(*[F.get("words", F.lit(k)) for k in range(SHINGLE_WORDS - 1)])))
+    known = templates.withColumn("words", _words(F.col("text"))).select(
+        "license", F.coalesce(hashes, F.array().cast("array<long>")).alias("h"), F.when(n < SHINGLE_WORDS, F.col("words")).alias("brief")
+    ).select(
+        "license", F.array_distinct("h").alias("set"), F.array_distinct(probes).alias("probes"), (F.size("h") < WINDOW).alias("short"), "brief").limit(MAX_TEMPLATES + 1).collect()
     if len(known) > MAX_TEMPLATES:
         raise ValueError(f"more than {MAX_TEMPLATES} templates; scan for them in several runs")
     if any(not t["set"] for t in known):
-        raise ValueError(f"a template needs {SHINGLE_WORDS} words at least")
+        raise ValueError("a template needs a word at least")
     empty = docs.select(F.col(id_col).alias("doc_id"), F.lit("").alias("license"), F.lit(0.0).alias("containment"), F.lit(0).alias("shingles")).limit(0)
     if not known:
         return empty
-    notices = [v for t in known if t["short"] for v in t["probes"]]
+    notices = [v for t in known if t["short"] and not t["brief"] for v in t["probes"]]
+    brief = [(t["brief"], t["set"][0]) for t in known if t["brief"]]
     texts = [v for t in known if not t["short"] for v in t["probes"]]
     longs = lambda values: F.array(*[F.lit(v) for v in values]).cast("array<long>")
     table = F.array(*[F.struct(
@@ -101,10 +113,23 @@ def scan_licenses(
             F.size(t["set"]).alias("shingles")))
         return F.filter(shares, lambda t: t["containment"] >= min_containment)
 
-    def found(h: Column) -> Column:
-        hits = [F.filter(h, lambda x: x.isin(notices))] if notices else []
+    def brief_hits(w: Column) -> Column:
+        """Hashes of the brief templates in the words; only places with a template's first word are hashed."""
+        starts = F.filter(_starts(F.size(w)), lambda i: F.get(w, i).isin(sorted({words[0] for words, _ in brief})))
+        return _bound(starts, lambda at: F.concat(*[
+            F.filter(_hashes(w, at, size), lambda x: x.isin([v for words, v in brief if len(words) == size]))
+            for size in sorted({len(words) for words, _ in brief})]))
+
+    def found(w: Column) -> Column:
+        h = _hashes(w, _starts(F.size(w) - SHINGLE_WORDS + 1), SHINGLE_WORDS)
+        if not brief:
+            return _bound(h, lambda h: found_in(h, []))
+        return _bound(F.struct(h.alias("h"), brief_hits(w).alias("brief")), lambda b: found_in(b["h"], [b["brief"]]))
+
+    def found_in(h: Column, brief: list[Column]) -> Column:
+        hits = brief + ([F.filter(h, lambda x: x.isin(notices))] if notices else [])
         hits += [F.filter(window_values(h, WINDOW + STEP, STEP), lambda x: x.isin(texts))] if texts else []
-        return _bound(F.flatten(F.array(*hits)), lambda v: F.when(F.size(v) > 0, verified(h, v)))
+        return _bound(F.flatten(F.array(*hits)), lambda v: F.when(F.size(v) > 0, verified(F.concat(h, *brief), v)))
 
     def best(matches: Column) -> Column:
         """The best match of each licence."""
@@ -112,5 +137,5 @@ def scan_licenses(
             F.struct(o["containment"], o["shingles"]) > F.struct(m["containment"], m["shingles"]))))
 
     # The outer form keeps Spark from testing the expression in a filter first, which would run it twice.
-    match = F.explode_outer(F.array_distinct(_bound(_bound(shingles(F.col(text_col)), found), best))).alias("match")
+    match = F.explode_outer(F.array_distinct(_bound(_bound(_words(F.col(text_col)), found), best))).alias("match")
     return docs.select(F.col(id_col).alias("doc_id"), match).where("match is not null").select("doc_id", "match.*")

@@ -246,6 +246,18 @@ def test_license_scan(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [(1, "MIT"), (2, "ISC"), (3, "CC-BY-4.0"), (3, "MIT")]
 
 
+def test_license_notices_of_a_few_words(spark):
+    rows = [(1, "(c) us. ALL RIGHTS\nreserved"), (2, "all rights are reserved"), (3, "all rights"), (4, "x " * 50 + "All rights reserved. " * 2 + "y"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = license_scan.scan_licenses(docs).collect()
+    assert sorted(map(tuple, got)) == [(i, "All-Rights-Reserved", 1.0, 1) for i in (1, 4)]
+    own = spark.createDataFrame([("A", "Rights"), ("B", "are reserved"), ("C", "all rights are reserved"), ("D", "reserved y")], "license string, text string")
+    got = license_scan.scan_licenses(docs, own).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(1, "A"), (2, "A"), (2, "B"), (2, "C"), (3, "A"), (4, "A"), (4, "D")]
+    with pytest.raises(ValueError):
+        license_scan.scan_licenses(docs, own.selectExpr("license", "'...' AS text"))
+
+
 def test_pieces_equal_the_library(docs, rows):
     import sentencepiece
 
