@@ -76,7 +76,8 @@ def scan_licenses(
     """One row per document and licence found: ``doc_id, license, containment, shingles``.
 
     ``templates`` has ``license`` and ``text``, and may have several texts a licence; the best
-    one counts. ``containment`` is the share of the template's ``shingles`` that the document holds.
+    one counts. If all that was found of a licence is also part of another one's text, of which more was
+    found, only the other is returned: versions of a licence share most of their words. ``containment`` is the share of the template's ``shingles`` that the document holds.
     Case, punctuation and line breaks don't matter. Null and empty texts hold nothing;
     templates of fewer than five words must be there word for word, and those without any are refused. Rows that repeat an id are scanned each.
     """
@@ -110,7 +111,7 @@ def scan_licenses(
         candidates = F.filter(table, lambda t: F.arrays_overlap(t["probes"], hits))
         shares = F.transform(candidates, lambda t: F.struct(
             t["license"].alias("license"), (F.size(F.array_intersect(t["set"], h)) / F.size(t["set"])).alias("containment"),
-            F.size(t["set"]).alias("shingles")))
+            F.size(t["set"]).alias("shingles"), F.array_intersect(t["set"], h).alias("held")))
         return F.filter(shares, lambda t: t["containment"] >= min_containment)
 
     def brief_hits(w: Column) -> Column:
@@ -131,11 +132,18 @@ def scan_licenses(
         hits += [F.filter(window_values(h, WINDOW + STEP, STEP), lambda x: x.isin(texts))] if texts else []
         return _bound(F.flatten(F.array(*hits)), lambda v: F.when(F.size(v) > 0, verified(F.concat(h, *brief), v)))
 
+    def separate(matches: Column) -> Column:
+        """Matches without those that another licence's match explains better."""
+        found = lambda m: F.struct(F.size(m["held"]), m["containment"])
+        own = F.filter(matches, lambda m: ~F.exists(matches, lambda o: (o["license"] != m["license"]) & (found(o) > found(m)) & (
+            F.size(F.array_except(m["held"], o["held"])) == 0)))
+        return F.transform(own, lambda m: F.struct(m["license"].alias("license"), m["containment"].alias("containment"), m["shingles"].alias("shingles")))
+
     def best(matches: Column) -> Column:
         """The best match of each licence."""
         return F.filter(matches, lambda m: ~F.exists(matches, lambda o: (o["license"] == m["license"]) & (
             F.struct(o["containment"], o["shingles"]) > F.struct(m["containment"], m["shingles"]))))
 
     # The outer form keeps Spark from testing the expression in a filter first, which would run it twice.
-    match = F.explode_outer(F.array_distinct(_bound(_bound(_words(F.col(text_col)), found), best))).alias("match")
+    match = F.explode_outer(F.array_distinct(_bound(_bound(_bound(_words(F.col(text_col)), found), separate), best))).alias("match")
     return docs.select(F.col(id_col).alias("doc_id"), match).where("match is not null").select("doc_id", "match.*")

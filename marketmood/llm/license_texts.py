@@ -1,14 +1,70 @@
-"""Licence notices and texts that the licence scan looks for, as ``(licence, text)``."""
+"""Licence notices and texts that the licence scan looks for, as ``(licence, text)``.
+
+Notices that differ in a version only are kept so short that each of their shingles has to be found.
+"""
+
+GNU = """This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General
+ Public License as published by the Free Software Foundation, either version {2} of the License, or (at your
+ option) any later version."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are
+ permitted provided that the following conditions are met: Redistributions of source code must retain
+ the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
+ binary form must reproduce the above copyright notice, this list of conditions and the following
+ disclaimer in the documentation and/or other materials provided with the distribution."""
+
+# Names after "under the"; the last words of a name hold its version.
+NAMES = {
+    "MIT": ("MIT License", "MIT/X11 License", "Expat License"),
+    "ISC": ("ISC License",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "EPL 2.0"),
+    "BSL-1.0": ("Boost Software License 1.0",),
+    "Zlib": ("zlib License",),
+    "Unlicense": ("Unlicense",),
+    "CC0-1.0": ("CC0 1.0", "CC0 License"),
+}
+GNU_NAMES = {
+    "GPL-2.0": ("General", "GPL", "2"), "GPL-3.0": ("General", "GPL", "3"), "LGPL-2.1": ("Lesser General", "LGPL", "2.1"),
+    "LGPL-3.0": ("Lesser General", "LGPL", "3"), "AGPL-3.0": ("Affero General", "AGPL", "3"),
+}
+CC_NAMES = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _notices():
+    for name, wordings in NAMES.items():
+        yield name, f"SPDX-License-Identifier: {name}"
+        for wording in wordings:
+            yield from ((name, f"{start} {wording}") for start in ("under the", "under", "under the terms of the"))
+    for name, (words, short, version) in GNU_NAMES.items():
+        yield name, f"SPDX-License-Identifier: {name if '.' in version else short + '-' + version + '.0'}"
+        for v in (f"version {version}", f"v{version}", version):
+            yield name, f"GNU {words} Public License {v}"
+        yield from ((name, f"{start} {short}{v}") for start in ("under the", "under", "under the GNU") for v in (f"v{version}", f" v{version}", f" {version}", f" version {version}"))
+    for short, words in CC_NAMES.items():
+        for version in ("4.0", "3.0", "2.5", "2.0"):
+            name = f"CC-{short}-{version}"
+            for text in (f"under CC {short} {version}", f"under a CC {short} {version}", f"under the CC {short} {version}", f"Creative Commons {words} {version}",
+                         f"creativecommons.org/licenses/{short}/{version}", f"SPDX-License-Identifier: {name}"):
+                yield name, text
+    yield "CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"
+    yield "All-Rights-Reserved", "All rights reserved."
+
 
 LICENSE_TEXTS = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", "the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("All-Rights-Reserved", "All rights reserved."),
+    *_notices(),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
      software and associated documentation files (the "Software"), to deal in the Software without
      restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -24,12 +80,30 @@ LICENSE_TEXTS = (
      http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
      writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
      WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms
-     of the GNU General Public License as published by the Free Software Foundation, either version 3 of
-     the License, or (at your option) any later version."""),
-    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are
-     permitted provided that the following conditions are met: Redistributions of source code must retain
-     the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
-     binary form must reproduce the above copyright notice, this list of conditions and the following
-     disclaimer in the documentation and/or other materials provided with the distribution."""),
+    ("GPL-3.0", GNU.format("program", "", "3")),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-3-Clause", BSD_2 + """ Neither the name of the copyright holder nor the names of its contributors may
+     be used to endorse or promote products derived from this software without specific prior written
+     permission."""),
+    ("GPL-2.0", GNU.format("program", "", "2")),
+    ("LGPL-2.0", GNU.format("library", "Library ", "2")),
+    ("LGPL-2.1", GNU.format("library", "Lesser ", "2.1")),
+    ("LGPL-3.0", GNU.format("library", "Lesser ", "3")),
+    ("LGPL-3.0", GNU.format("program", "Lesser ", "3")),
+    ("AGPL-3.0", GNU.format("program", "Affero ", "3")),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+     the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse
+     Public License 2.0"""),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+     modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+     compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
+    ("BSL-1.0", """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of
+     the software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+     display, distribute, execute, and transmit the Software, and to prepare derivative works of the
+     Software, and to permit third-parties to whom the Software is furnished to do so"""),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose, including commercial
+     applications, and to alter it and redistribute it freely, subject to the following restrictions"""),
 )

@@ -258,6 +258,25 @@ def test_license_notices_of_a_few_words(spark):
         license_scan.scan_licenses(docs, own.selectExpr("license", "'...' AS text"))
 
 
+def test_licenses_that_share_words(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the "
+           "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = dict(license_scan.LICENSE_TEXTS)
+    cases = [
+        (gnu.format("program", "General Public", "2"), "GPL-2.0"), (gnu.format("program", "General Public", "3"), "GPL-3.0"),
+        (gnu.format("library", "Lesser General Public", "2.1"), "LGPL-2.1"), (gnu.format("program", "Affero General Public", "3"), "AGPL-3.0"),
+        (gnu.format("program", "General Public", "2") + gnu.format("program", "General Public", "3"), "GPL-2.0 GPL-3.0"),
+        (texts["BSD-2-Clause"], "BSD-2-Clause"), (texts["BSD-3-Clause"].replace("Redistributions", "* Redistributions"), "BSD-3-Clause"),
+        (texts["MPL-2.0"], "MPL-2.0"), (texts["Unlicense"], "Unlicense"), ("Distributed under the MIT License", "MIT"),
+        ("To the extent possible under law, we have made it. It is under CC0 1.0.", "CC0-1.0"), ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"), ("Under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"), ("The GNU General Public License is long.", ""),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    got = [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()]
+    assert sorted(got) == [(i, name) for i, (_, names) in enumerate(cases) for name in names.split()]
+
+
 def test_pieces_equal_the_library(docs, rows):
     import sentencepiece
 
