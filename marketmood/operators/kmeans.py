@@ -1,7 +1,8 @@
 """k-means on unscaled ``(weight, change)`` panel days.
 
 Points are panel rows with both values present (not NaN), repeats included. Starting centres
-come from k-means++ seeding on a bounded, seeded sample of the points; then exact Lloyd passes
+come from k-means++ seeding on all distinct points, whose random numbers are hashes of the points, so
+the order of the rows doesn't matter; then exact Lloyd passes
 run for every requested ``k`` at once: one distributed job per pass assigns each point to its
 nearest centre for every ``k`` (the few centres sit inside the plan as literals) and averages
 the clusters with a partial aggregate. Iteration stops at a fixed point, where every point
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,6 @@ from marketmood.session import shared_dir
 SEED = 42
 # A guard against endless runs; reaching it is an error, never a result.
 MAX_PASSES = 5_000
-SAMPLE_POINTS = 10_000
 
 Centres = list[tuple[int, float, float]]
 
@@ -58,25 +57,26 @@ def inertia_one(points: DataFrame) -> Column:
     return F.count(F.lit(1)) * (F.var_pop("weight") + F.var_pop("change"))
 
 
-def _sample(points: DataFrame, seed: int) -> np.ndarray:
-    n = points.count()
-    frac = min(1.0, SAMPLE_POINTS / max(n, 1))
-    rows = points.select("weight", "change").sample(False, frac, seed).limit(SAMPLE_POINTS).collect()
-    return np.array([(r[0], r[1]) for r in rows], dtype=float).reshape(-1, 2)
-
-
-def plus_plus(xy: np.ndarray, k: int, seed: int) -> Centres:
-    """k-means++ seeding on the sample (distinct points only)."""
-    pts = np.unique(xy, axis=0)
-    rng = np.random.default_rng(seed + k)
-    chosen = [pts[rng.integers(len(pts))]]
-    d2 = ((pts - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < min(k, len(pts)):
-        total = d2.sum()
-        i = int(rng.choice(len(pts), p=d2 / total)) if total > 0 else int(rng.integers(len(pts)))
-        chosen.append(pts[i])
-        d2 = np.minimum(d2, ((pts - pts[i]) ** 2).sum(axis=1))
-    return [(i, float(p[0]), float(p[1])) for i, p in enumerate(chosen)]
+def plus_plus(points: DataFrame, k: int, seed: int = SEED) -> list[tuple[float, float]]:
+    """k-means++ seeds: up to ``k`` distinct points, fewer only if there are no more. The first ``j``
+    are the seeds for ``j`` clusters.
+
+    Each seed takes one aggregate. The greatest ``log(u) / weight``, with a uniform ``u`` for each
+    distinct point, draws a point in proportion to its weight, the squared distance to the nearest seed."""
+    chosen: list[tuple[float, float]] = []
+    # Adding zero makes -0.0 and 0.0 the same point.
+    w, c = F.col("weight") + F.lit(0.0), F.col("change") + F.lit(0.0)
+    while len(chosen) < k:
+        # The seeds travel as a one-row table, so every draw runs the same compiled plan.
+        table = points.sparkSession.createDataFrame([(seed + len(chosen), chosen)], "turn long, seeds array<struct<w:double, c:double>>")
+        apart = F.array_min(F.transform("seeds", lambda s: (w - s["w"]) * (w - s["w"]) + (c - s["c"]) * (c - s["c"])))
+        u = (F.shiftrightunsigned(F.xxhash64("turn", w, c), 11) + F.lit(0.5)) / F.lit(2.0**53)
+        drawn = points.crossJoin(F.broadcast(table)).select(w.alias("w"), c.alias("c"), u.alias("u"), F.coalesce(apart, F.lit(1.0)).alias("d")).where("d > 0")
+        best = drawn.agg(F.max(F.struct((F.log("u") / F.col("d")).alias("key"), "w", "c")).alias("best")).first()["best"]
+        if best is None:
+            break
+        chosen.append((best["w"], best["c"]))
+    return chosen
 
 
 def _pass(points: DataFrame, runs: dict[int, Centres]) -> dict[int, dict[int, tuple[float, float, int]]]:
@@ -140,11 +140,11 @@ def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED,
     The points are checkpointed to the shared folder first, so every pass scans that copy
     instead of recomputing the panel, and a lost executor only re-reads it."""
     points = _spread_and_checkpoint(points)
-    xy = _sample(points, seed)
+    seeds = plus_plus(points, max(ks, default=0), seed)
     # Clusters are numbered by their centres before every pass, so that a point as near to two
     # centres goes to the lower number, not to the one seeded first.
     numbered = lambda cs: [(i, w, c) for i, (w, c) in enumerate(sorted((w, c) for _, w, c in cs))]
-    runs = {k: numbered(plus_plus(xy, k, seed)) for k in ks if k >= 1 and len(xy)}
+    runs = {k: numbered([(i, w, c) for i, (w, c) in enumerate(seeds[:k])]) for k in ks if k >= 1 and seeds}
     done: dict[int, list[tuple[int, float, float, int]]] = {}
     for _ in range(max_passes):
         if not runs:

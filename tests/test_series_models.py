@@ -128,6 +128,16 @@ def test_kmeans_elbow_and_centres_on_planted_points(spark):
     assert [(r.weight, r.change, r.size) for r in cs] == [(0.0, 1.0, 2), (10.0, 1.0, 2)]
 
 
+def test_kmeans_seeds_come_from_all_distinct_points(spark):
+    rare = [(float(i), float(i * i)) for i in range(1, 12)]
+    pts = spark.createDataFrame([(0.0, 0.0)] * 30_000 + rare, "weight double, change double")
+    seeds = kmeans.plus_plus(pts, 20)
+    assert sorted(seeds) == [(0.0, 0.0), *rare]
+    assert kmeans.plus_plus(pts.repartition(7).orderBy("change"), 5) == seeds[:5]
+    assert [(r.weight, r.change, r.size) for r in kmeans.centres(pts, [12]).orderBy("cluster").collect()] == [(0.0, 0.0, 30_000), *[(w, c, 1) for w, c in rare]]
+    assert kmeans.centres(pts.limit(0), [2]).count() == 0
+
+
 def test_kmeans_assign_ties_go_to_lower_cluster(spark):
     pts = spark.createDataFrame([(dt.date(2020, 1, 1), "o", 0.5, 0.0)], "date date, origin string, weight double, change double")
     got = kmeans.assign(pts, [(1, 1.0, 0.0), (0, 0.0, 0.0)]).first().cluster
