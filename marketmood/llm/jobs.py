@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.llm.backoff_model import score_texts
+from marketmood.llm.conversation_trie import conversation_trie, end_digests
 from marketmood.llm.exact_dedup import exact_duplicates
 from marketmood.llm.jaccard_join import near_duplicates
 from marketmood.llm.license_scan import scan_licenses
 from marketmood.llm.main_text import main_text
+from marketmood.llm.merkle_manifest import fold_proof, merkle_proofs, siblings
 from marketmood.llm.pieces import decode_pieces, encode_pieces
 from marketmood.llm.source_mix import taken_words
 from marketmood.llm.toxicity import score_toxicity, train_toxicity
@@ -82,3 +84,22 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     decoded = decode_pieces(encode_pieces(docs), text_col="decoded")
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.translate("text", "▁", " ")).alias("intact"))
+
+
+def audited_documents(docs: DataFrame) -> DataFrame:
+    """Check a received copy of ``docs``, which differs in ``received_n_chars`` at most, against the Merkle
+    root of the originals: ``doc_id, leaf, subroot, root, proof_sha256, folded_root, verified``."""
+    proofs = merkle_proofs(docs, ["doc_id", "source", "lang", "n_chars", "text"], received={"n_chars": "received_n_chars"})
+    folded = proofs.withColumn("folded_root", fold_proof(F.col("received_leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def shared_openings(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """The nodes of the prefix trie of conversations: ``conv_id, depth, parent_conv_id, n_convs, n_children,
+    n_leaves, saved_tokens, ends_sha256``. ``conv_ids`` lists all conversations, also those without turns."""
+    trie = conversation_trie(turns, conv_ids)
+    return trie.nodes.join(end_digests(trie.ends), ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
