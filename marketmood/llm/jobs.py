@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmood.llm.backoff_model import score_texts
 from marketmood.llm.conversation_trie import conversation_trie, end_digests
+from marketmood.llm.decontamination import contaminated_words
 from marketmood.llm.exact_dedup import exact_duplicates
 from marketmood.llm.jaccard_join import near_duplicates
 from marketmood.llm.license_scan import scan_licenses
@@ -103,3 +104,11 @@ def shared_openings(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
     return trie.nodes.join(end_digests(trie.ends), ["conv_id", "depth"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``."""
+    found = contaminated_words(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

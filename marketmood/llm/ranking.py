@@ -16,11 +16,9 @@ def ranked(rows: DataFrame, group: str, order: list[str], path: str, place: str
     over tasks. Only the sizes of the ranges, a few rows a task, are added up by a window.
     Rows that are equal in ``order`` get consecutive places; nulls come first.
     """
-    in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    in_order.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
-    stored = rows.sparkSession.read.schema(in_order.schema.add("_at", "long")).parquet(path)
-    part = F.shiftright("_at", ROW_BITS).alias("_part")
-    stored = stored.select("*", part)
+    in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn("_at", F.monotonically_increasing_id())
+    in_order.write.parquet(path)
+    stored = rows.sparkSession.read.schema(in_order.schema).parquet(path).withColumn("_part", F.shiftright("_at", ROW_BITS))
     runs = stored.groupBy(group, "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(
