@@ -13,7 +13,7 @@ from marketmood.llm.jaccard_join import near_duplicates
 from marketmood.llm.license_scan import scan_licenses
 from marketmood.llm.main_text import main_text
 from marketmood.llm.merkle_manifest import fold_proof, merkle_proofs, siblings
-from marketmood.llm.pieces import decode_pieces, encode_pieces
+from marketmood.llm.pieces import encode_pieces
 from marketmood.llm.source_mix import taken_words
 from marketmood.llm.toxicity import score_toxicity, train_toxicity
 from marketmood.llm.url_filter import judge_urls, rule_table
@@ -82,9 +82,8 @@ def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text:
     ``doc_id, n_pieces, ids, intact``."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_pieces(encode_pieces(docs), text_col="decoded")
-    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.translate("text", "▁", " ")).alias("intact"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, intact_col="intact").select("doc_id", F.size("ids").alias("n_pieces"), "ids", "intact")
 
 
 def audited_documents(docs: DataFrame) -> DataFrame:

@@ -18,14 +18,18 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
+
+from marketmood.llm.words import slices, text_bytes
 
 MARK = "▁"
 #: Encoded words and checked pairs that a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
-#: Characters of text that are encoded at once, apart from longer single texts.
-SLICE_CHARS = 2_500_000
+REMEMBERED = 200_000
+#: Bytes of text that are encoded at once, apart from longer single texts.
+SLICE_BYTES = 2**20
 
 
 class PieceEncoder:
@@ -72,51 +76,56 @@ class PieceEncoder:
             self.pairs[self.ids[left] << 32 | self.ids[right]] = known
         return known
 
+    def _last_scored(self, word: str, end: int, totals: list[float]) -> tuple[int, int | None]:
+        """Start and id of the last piece of the best-scoring pieces of ``word[:end]``; its score goes to ``totals``."""
+        best = max(
+            (totals[start] + self.scores.get(word[start:end], self.unseen), -start)
+            for start in range(max(0, end - self.longest), end) if end - start == 1 or word[start:end] in self.ids)
+        totals.append(best[0])
+        return -best[1], self.ids.get(word[-best[1]:end])
+
     def _encode_words(self, words: list[str]) -> None:
-        """Encode ``words`` (sorted, distinct): one walk of their trie."""
-        ids, scores, apart, pairs, merges = self.ids, self.scores, self._apart, self.pairs.get, self.merges
-        pieces, totals, before, single = [""], [0.0], "", self.single
+        """Encode ``words`` (sorted, distinct): one walk of their trie. ``starts`` and ``lasts`` hold the start and the id of the
+        last piece of each prefix of the word before."""
+        ids, pairs, merges = self.ids.get, self.pairs.get, self.merges
+        starts, lasts, totals, before = [0], [None], [0.0], ""
         for word in words:
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del pieces[shared + 1:], totals[shared + 1:]
+            del starts[shared + 1:], lasts[shared + 1:], totals[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                last, total = word[end - 1], None
-                for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                    piece = word[start:end]
-                    code = ids.get(piece)
-                    if code is None and end - start > 1:
-                        continue
-                    if merges:
-                        if not start:
-                            last = piece
-                            break
-                        left = pieces[start]
-                        before_code = ids.get(left)
-                        known = None if code is None or before_code is None else pairs(before_code << 32 | code)
-                        if known or known is None and apart(left, piece):
-                            last = piece
-                            break
-                    elif total is None or totals[start] + scores.get(piece, self.unseen) > total:
-                        last, total = piece, totals[start] + scores.get(piece, self.unseen)
-                pieces.append(last)
-                totals.append(total or 0.0)
+                if merges:
+                    # The shortest piece that isn't merged with the one before it.
+                    start = end - 1
+                    piece = last = ids(word[start:end])
+                    while start:
+                        if piece is not None or start == end - 1:
+                            left = lasts[start]
+                            known = None if piece is None or left is None else pairs(left << 32 | piece)
+                            if known or known is None and self._apart(word[starts[start]:start], word[start:end]):
+                                break
+                        start -= 1
+                        piece = ids(word[start:end])
+                    if not start and piece is None:
+                        start, piece = end - 1, last
+                else:
+                    start, piece = self._last_scored(word, end, totals)
+                starts.append(start)
+                lasts.append(piece)
             found, end = [], len(word)
             while end:
-                found.append(pieces[end])
-                end -= len(pieces[end])
-            out: list[int] = []
-            for piece in reversed(found):
-                if piece in ids:
-                    out.append(ids[piece])
+                piece, start = lasts[end], starts[end]
+                if piece is not None:
+                    found.append(piece)
                 elif self.byte_ids:
-                    out += [self.byte_ids[b] for b in piece.encode()]
-                elif not out or out[-1] != self.model.unk_id():
-                    out.append(self.model.unk_id())
-            self.encoded[word] = b"".join([single[i] for i in out])
+                    found += [self.byte_ids[b] for b in reversed(word[start:end].encode())]
+                else:
+                    found.append(self.model.unk_id())
+                end = start
+            self.encoded[word] = b"".join([self.single[i] for i in reversed(found)])
             before = word
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -127,7 +136,11 @@ class PieceEncoder:
             self.pairs.clear()
         self._encode_words(sorted(set(chain.from_iterable(split)) - self.encoded.keys()))
         for words in split:
-            yield np.frombuffer(b"".join(map(self.encoded.__getitem__, words)), "<i4")
+            ids = np.frombuffer(b"".join(map(self.encoded.__getitem__, words)), "<i4")
+            if not self.byte_ids and len(ids):  # unknown characters in a row are one piece
+                unknown = ids == self.model.unk_id()
+                ids = ids[~(unknown & np.r_[False, unknown[:-1]])]
+            yield ids
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -155,25 +168,33 @@ def _broadcast(df: DataFrame, path: str | None):
     return df.sparkSession.sparkContext.broadcast((hash(data), data))
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the piece ids of each whole text as ``ids``; null and empty texts get no ids.
-    ``model_path`` names a SentencePiece file (by default the BPE model in ``TOKENIZER_DIR``)."""
-    model = _broadcast(docs, model_path)
+def encode_pieces(
+    docs: DataFrame, model_path: str | None = None, text_col: str = "text", ids_col: str = "ids", intact_col: str | None = None,
+) -> DataFrame:
+    """``docs`` with the piece ids of each whole text as ``ids`` in place of ``text``; null and empty texts get no ids.
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            out, part, chars = [], [], 0
-            for text in texts:
-                part.append(text)
-                chars += len(text or "")
-                if chars > SLICE_CHARS:
-                    out += _held(model).encode(part)
-                    part, chars = [], 0
-            out += _held(model).encode(part)
-            yield pd.Series(out, dtype=object)
-
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    ``model_path`` names a SentencePiece file (by default the BPE model in ``TOKENIZER_DIR``). ``intact_col``
+    adds a column that tells whether the ids decode to the text exactly, a literal U+2581 counting as a space.
+    Another column named like a new one is replaced. Texts pass through a Python worker once, a few at a time.
+    """
+    model = _broadcast(docs, model_path)
+    kept = [f for f in docs.schema if f.name not in (text_col, ids_col, intact_col)]
+    added = [StructField(ids_col, ArrayType(IntegerType()))] + ([StructField(intact_col, BooleanType())] if intact_col else [])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.diff(text_bytes(batch.column(0))[1])
+            for first, last in slices(sizes + 1, SLICE_BYTES):
+                part = batch.slice(first, last - first)
+                texts, encoder = [t or "" for t in part.column(0).to_pylist()], _held(model)
+                ids = list(encoder.encode(texts))
+                ends = pa.array(np.r_[0, np.cumsum([len(i) for i in ids])], pa.int32())
+                columns = [*part.columns[1:], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))]
+                if intact_col:
+                    columns.append(pa.array([encoder.decode(i) == t.replace(MARK, " ") for i, t in zip(ids, texts)]))
+                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept + added])
+
+    return docs.select(F.col(text_col), *[F.col(f"`{f.name}`") for f in kept]).mapInArrow(encode, StructType(kept + added))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

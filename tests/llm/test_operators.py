@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -287,5 +288,33 @@ def test_pieces_equal_the_library(docs, rows):
     encoder = pieces.PieceEncoder(model)
     for text, ids in zip(odd, encoder.encode(odd)):
         assert ids.tolist() == library.encode(text) and encoder.decode(ids) == text
-    back = pieces.decode_pieces(pieces.encode_pieces(docs), text_col="decoded")
-    assert back.where("decoded <> coalesce(text, '')").count() == 0
+    encoded = pieces.encode_pieces(docs.withColumn("ids", F.lit("replaced")), intact_col="intact")
+    assert encoded.columns == ["doc_id", "source", "fixed", "ids", "intact"] and encoded.where("not intact").count() == 0
+    back = pieces.decode_pieces(encoded)
+    assert sorted((str(r.doc_id), r.text) for r in back.collect()) == sorted((str(i), text or "") for i, text, *_ in rows)
+
+
+def unigram_model(scores):
+    """A SentencePiece model file with these pieces, written field by field: nothing is trained."""
+    def field(number, kind, data):
+        return bytes([number << 3 | kind]) + (bytes([len(data)]) if kind == 2 else b"") + data
+
+    def piece(text, score, kind):
+        return field(1, 2, field(1, 2, text.encode()) + field(2, 5, struct.pack("<f", score)) + field(3, 0, bytes([kind])))
+
+    trainer = field(2, 2, field(3, 0, b"\x01"))  # a unigram model
+    normalizer = field(3, 2, field(1, 2, b"identity") + field(3, 0, b"\x01") + field(4, 0, b"\x00") + field(5, 0, b"\x01"))
+    return piece("<unk>", 0.0, 2) + b"".join(piece(p, s, 1) for p, s in scores.items()) + trainer + normalizer
+
+
+def test_unigram_pieces_score_best(spark):
+    """Viterbi over shared prefixes finds the best-scoring pieces, as the library does."""
+    import sentencepiece
+
+    rng = random.Random(4)
+    scores = {p: -rng.randint(100, 600) / 64 for p in ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "cab", "ca", "bcab", "▁b", "aa"]}
+    model = unigram_model(scores)
+    library, encoder = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceEncoder(model)
+    texts = ["".join(rng.choices("abc ", k=rng.randint(1, 40))) for _ in range(300)] + ["", "a?b", "??", "ab é é c"]
+    assert not encoder.merges
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [library.encode(t) for t in texts]
