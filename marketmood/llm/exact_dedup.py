@@ -109,13 +109,11 @@ def _name(rows: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with all its columns, without the rows that ``exact_duplicates`` doesn't keep."""
     found = exact_duplicates(docs, id_col, text_col).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), (F.col("group_size") > 1).alias("_copies")
-    )
-    sha = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    matched = docs.withColumn("_sha", sha).join(
-        found.withColumnRenamed("_sha", "_kept_sha"),
-        F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_kept_sha")),
-    )
-    single = matched.where("not _copies")
-    repeated = matched.where("_copies").dropDuplicates(["_id", "_sha"])
-    return single.unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha"), (F.col("group_size") > 1).alias("copies"))
+    # The whole row travels as one column, so its own names clash with none of these.
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
+        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha"))
+    matched = rows.join(found, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha")))
+    repeated = matched.where("copies").dropDuplicates(["id", "sha"])
+    return matched.where("not copies").unionByName(repeated).select("row.*")

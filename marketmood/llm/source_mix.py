@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmood.operators.sizing import broadcast_if_small
 from marketmood.session import run_dir
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -19,7 +20,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
 GOLDEN = 0.6180339887498949
-#: The table of sources (a few numbers each) is broadcast; more sources than this are refused.
+#: The table of sources (a few numbers each) is broadcast up to this many, and joined by a shuffle beyond.
 MAX_SOURCES = 100_000
 #: Documents of one source are numbered in so many separate ranges of their shuffle key.
 RANGES = 4096
@@ -81,12 +82,10 @@ def mix_sources(
     sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
     source_targets(sizes, weights, max_repeats).withColumn("key", source_key).drop("source").coalesce(1).write.parquet(f"{base}/targets")
     targets = spark.read.parquet(f"{base}/targets")
-    if targets.count() > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group small sources before mixing")
     starts = ranges.withColumn(
         "start", F.sum("range_size").over(Window.partitionBy("key").orderBy("range")) - F.col("range_size")
     ).select("key", "range", "start")
-    sized = counted.withColumn("key", source_key).join(F.broadcast(targets), "key").drop("key")
+    sized = counted.withColumn("key", source_key).join(broadcast_if_small(targets, MAX_SOURCES), "key").drop("key")
 
     inside = Window.partitionBy("key", "range").orderBy("shuffled", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     laid = keyed.where("size > 0").withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["key", "range"]).select(
@@ -114,14 +113,19 @@ def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
         "rounds", F.floor(F.floor("target") / F.col("source_size"))
     ).withColumn("need", F.col("rounds") * F.col("per_round") + F.ceil((F.floor("target") - F.col("rounds") * F.col("source_size")) / block_words))
     order, every = Window.orderBy("key"), Window.partitionBy()
-    t = t.withColumn("total", F.sum("need").over(every)).withColumn("high", F.sum("need").over(order)).withColumn("low", F.col("high") - F.col("need"))
+    t = t.withColumn("total", F.sum("need").over(every)).withColumn("sources", F.count("*").over(every)).withColumn("high", F.sum("need").over(order)).withColumn("low", F.col("high") - F.col("need"))
     # The slots are dealt out in runs, each made by its own task from the run's number.
     run = 100_000
-    points = t.select(F.max("total").alias("total")).where("total > 0").select(
-        "total", F.explode(F.expr(f"sequence(0, (total - 1) div {run})")).alias("run")
-    ).repartition(F.col("run")).select("total", F.explode(F.expr(f"sequence(run * {run}, least((run + 1) * {run}, total) - 1)")).alias("slot")).select(
-        "slot", ((F.col("slot") * GOLDEN) % 1.0 * F.col("total")).alias("point"))
-    dealt = points.join(F.broadcast(t), (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))).select("slot", "key")
+    points = t.select(F.max("total").alias("total"), F.count("*").alias("sources")).where("total > 0").select(
+        "total", "sources", F.explode(F.expr(f"sequence(0, (total - 1) div {run})")).alias("run")
+    ).repartition(F.col("run")).select("total", "sources", F.explode(F.expr(f"sequence(run * {run}, least((run + 1) * {run}, total) - 1)")).alias("slot")).select(
+        "total", "sources", "slot", ((F.col("slot") * GOLDEN) % 1.0 * F.col("total")).alias("point"))
+    # Points meet sources in bins about as many as the sources, so no point is compared with all of them.
+    width = F.greatest(F.lit(1), F.expr("total div sources"))
+    bins = F.explode(F.sequence(F.floor(F.col("low") / width), F.floor((F.col("high") - 1) / width))).alias("bin")
+    shares = t.where("need > 0").select("key", "low", "high", bins)
+    at_bin = points.withColumn("bin", F.floor(F.col("point") / width))
+    dealt = at_bin.join(broadcast_if_small(shares, MAX_SOURCES), "bin").where("point >= low and point < high").select("slot", "key")
     part = dealt.withColumn("run", F.expr(f"slot div {run}"))
     before = part.groupBy("key", "run").count().withColumn(
         "before", F.sum("count").over(Window.partitionBy("key").orderBy("run")) - F.col("count"))
@@ -130,7 +134,7 @@ def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
     given = before.groupBy("key").agg(F.sum("count").alias("given"))
     missing = t.join(given, "key", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < need").select(
         "key", (F.col("total") + F.col("low")).alias("slot"), F.explode(F.expr("sequence(given, need - 1)")).alias("rank"))
-    return ranked.unionByName(missing).join(F.broadcast(t.select("key", "need", "per_round", "source_size", "target")), "key").where("rank < need").select(
+    return ranked.unionByName(missing).join(broadcast_if_small(t.select("key", "need", "per_round", "source_size", "target"), MAX_SOURCES), "key").where("rank < need").select(
         "slot", "key", "source_size", "target",
         F.expr("rank div per_round").alias("round"), F.expr("rank % per_round").alias("block"))
 
@@ -157,14 +161,18 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     once more. Documents without words are never taken.
     """
     _, mix = mix_sources(docs, id_col, text_col, source_col, **options)
-    keys = ["_id", "_size", "_source"]
-    taken = mix.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source")).agg(
-        F.sum("n_words").alias("_taken"))
-    sized = docs.withColumns({
-        "_size": word_count(F.col(text_col)), "_source": F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")), "_id": F.col(id_col)})
+    source = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))
+    taken = mix.groupBy(F.col("doc_id").alias("id"), "size", source(F.col("source")).alias("source")).agg(F.sum("n_words").alias("taken"))
+    # The whole row travels as one column, so its own names clash with none of these.
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("size"),
+        source(F.col(source_col)).alias("source"))
     # Rows that repeat an id share what was taken of them.
-    copies = sized.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    left, right = sized.alias("l"), taken.join(copies, (taken["_id"].eqNullSafe(copies["_id"])) & (taken["_size"] == copies["_size"]) & (taken["_source"] == copies["_source"])).select(
-        taken["_id"], taken["_size"], taken["_source"], F.ceil(F.col("_taken") / copies["_copies"] / taken["_size"]).alias("_times")).alias("r")
-    same = F.col("l._id").eqNullSafe(F.col("r._id")) & (F.col("l._size") == F.col("r._size")) & (F.col("l._source") == F.col("r._source"))
-    return left.join(right, same).withColumn("_turn", F.explode(F.expr("sequence(1, _times)"))).select(*[F.col(f"l.`{c}`") for c in docs.columns])
+    copies = sized.groupBy("id", "size", "source").agg(F.count("*").alias("copies"))
+
+    def same(left: DataFrame, right: DataFrame) -> Column:
+        return left["id"].eqNullSafe(right["id"]) & (left["size"] == right["size"]) & (left["source"] == right["source"])
+
+    times = taken.join(copies, same(taken, copies)).select(
+        taken["id"], taken["size"], taken["source"], F.ceil(F.col("taken") / F.col("copies") / taken["size"]).alias("times"))
+    return sized.join(times, same(sized, times)).select("row", F.explode(F.expr("sequence(1, times)"))).select("row.*")

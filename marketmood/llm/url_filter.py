@@ -140,9 +140,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     shapes = [(r.labels, r.path_chars) for r in listed.select("labels", "path_chars").distinct().orderBy("labels", "path_chars").collect()]
     verdicts = [r.verdict for r in listed.select("verdict").distinct().orderBy("verdict").collect()]
     host, path = url_parts(F.col(url_col))
-    parsed = pages.withColumns({"host": host, "path": path})
+    # Other columns travel as one, so their names clash with none of those below.
+    added = ["host", "path", "rule", "verdict"]
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in added]).alias("row")
+    parsed = pages.select(row, host.alias("host"), path.alias("path"))
     if not shapes:
-        return parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+        return parsed.select("row.*", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     labels = F.split("host", r"\.")
     key = lambda n, chars: F.when(
         (F.size(labels) >= n) & (F.length("path") >= chars) & (F.col("host") != ""),
@@ -153,10 +156,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         F.reverse(F.array_sort(F.transform(keys, lambda k: F.struct(F.length(k), F.length(F.substring_index(k, "/", 1)), k.alias("key"))))),
         lambda s: s["key"])
     hashes = lambda k: (F.xxhash64(k).alias("a"), F.xxhash64(F.lit(1), k).alias("b"))
-    parsed = parsed.withColumn("_keys", longest_first)
+    parsed = parsed.withColumn("keys", longest_first)
 
     base = run_dir(spark, "judge-urls")
-    parsed.select(F.explode("_keys").alias("key")).distinct().select("key", *hashes(F.col("key"))).write.parquet(f"{base}/universe")
+    parsed.select(F.explode("keys").alias("key")).distinct().select("key", *hashes(F.col("key"))).write.parquet(f"{base}/universe")
     universe = spark.read.parquet(f"{base}/universe")
     cascades = {}
     for verdict in verdicts:
@@ -184,8 +187,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
             at[found] = best[found]
         return pd.DataFrame({"at": at, "verdict": verdict})
 
-    each = lambda i: F.transform("_keys", lambda k: hashes(k)[i])
-    return parsed.withColumn("_found", first_listed(each(0), each(1))).withColumns({
-        "rule": F.when(F.col("_found.at") >= 0, F.get("_keys", F.col("_found.at"))),
-        "verdict": F.coalesce("_found.verdict", F.lit(default)),
-    }).drop("_keys", "_found")
+    each = lambda i: F.transform("keys", lambda k: hashes(k)[i])
+    return parsed.withColumn("found", first_listed(each(0), each(1))).select(
+        "row.*", "host", "path", F.when(F.col("found.at") >= 0, F.get("keys", F.col("found.at"))).alias("rule"),
+        F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
