@@ -18,10 +18,14 @@ def pearson(x, y) -> Column:
     """
     x, y = _col(x), _col(y)
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    # Means of equal values may differ in their last bits; that isn't a variance.
-    noise = lambda mean: 1e-24 * F.regr_count(y, x) * mean * mean
-    varies = (F.regr_sxx(y, x) > noise(F.regr_avgx(y, x))) & (F.regr_syy(y, x) > noise(F.regr_avgy(y, x)))
-    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(varies(x, y) & varies(y, x), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
+def varies(x, y) -> Column:
+    """Whether ``x`` varies over rows where both values are non-null (aggregate expression). Means of
+    equal values may differ in their last bits; that isn't a variance."""
+    x, y = _col(x), _col(y)
+    return F.regr_sxx(y, x) > 1e-24 * F.regr_count(y, x) * F.regr_avgx(y, x) * F.regr_avgx(y, x)
 
 
 def pair_count(x, y) -> Column:

@@ -112,6 +112,22 @@ def day_summaries(panel: DataFrame, scope_cols: Sequence[str] = (), cal: Calenda
     )
 
 
+def _pair_statistics(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(by..., r, n)`` over all pairs of a day's weights with the changes beside them, from the sums of both."""
+    sums = days.groupBy(*by).agg(
+        F.sum(F.col("nx") * F.col("ny")).alias("n"),
+        F.sum(F.col("sx") * F.col("ny")).alias("Sx"),
+        F.sum(F.col("sy") * F.col("nx")).alias("Sy"),
+        F.sum(F.col("sxx") * F.col("ny")).alias("Sxx"),
+        F.sum(F.col("syy") * F.col("nx")).alias("Syy"),
+        F.sum(F.col("sx") * F.col("sy")).alias("Sxy"),
+        (F.min("minx") == F.max("maxx")).alias("xc"),
+        (F.min("miny") == F.max("maxy")).alias("yc"),
+    )
+    r = pearson_from_sums(*[F.col(c) for c in ("n", "Sx", "Sy", "Sxx", "Syy", "Sxy", "xc", "yc")])
+    return sums.select(*by, r.alias("r"), "n")
+
+
 def day_lag(
     panel: DataFrame,
     lags: Sequence[int] = (1, -1, 2),
@@ -132,23 +148,7 @@ def day_lag(
     )
     lag_df = spark.createDataFrame([(int(v),) for v in lags], "lag int")
     shifted = xs.crossJoin(F.broadcast(lag_df)).withColumn("ky", F.col("k") + F.col("lag"))
-    joined = shifted.join(ys, [*scope_cols, "ky"], "inner")
-    sums = joined.groupBy(*scope_cols, "lag").agg(
-        F.sum(F.col("nx") * F.col("ny")).alias("n"),
-        F.sum(F.col("sx") * F.col("ny")).alias("Sx"),
-        F.sum(F.col("sy") * F.col("nx")).alias("Sy"),
-        F.sum(F.col("sxx") * F.col("ny")).alias("Sxx"),
-        F.sum(F.col("syy") * F.col("nx")).alias("Syy"),
-        F.sum(F.col("sx") * F.col("sy")).alias("Sxy"),
-        (F.min("minx") == F.max("maxx")).alias("xc"),
-        (F.min("miny") == F.max("maxy")).alias("yc"),
-    )
-    stats = sums.select(
-        *scope_cols, "lag",
-        pearson_from_sums(F.col("n"), F.col("Sx"), F.col("Sy"), F.col("Sxx"), F.col("Syy"),
-                          F.col("Sxy"), F.col("xc"), F.col("yc")).alias("r"),
-        "n",
-    )
+    stats = _pair_statistics(shifted.join(ys, [*scope_cols, "ky"], "inner"), [*scope_cols, "lag"])
     if scopes is None:
         scopes = panel.select(*scope_cols).distinct() if scope_cols else None
     grid = lag_df if scopes is None else scopes.crossJoin(F.broadcast(lag_df))
@@ -157,6 +157,34 @@ def day_lag(
     )
 
 
+def every_instrument(scores: DataFrame, returns: DataFrame, lags: Sequence[int] = (0, 1)) -> DataFrame:
+    """``(symbol, origin, lag, r, n)``: what ``day_lag`` gives for the slice of every outlet on the panel of every instrument.
+
+    No panel is built: scores and returns are reduced to one row a day each, and only these are joined. A panel repeats
+    a score for every quote of its day, and a quote for every score of the outlet; on days without any score it holds the quotes once.
+    So each day's sums count that many times."""
+    spark = scores.sparkSession
+    lag_df = F.broadcast(spark.createDataFrame([(int(v),) for v in lags], "lag int"))
+    x, y = F.col("weight"), F.col("change")
+    news = scores.groupBy("origin", epoch_day("date").alias("k")).agg(
+        F.count("*").alias("rows"), F.count(x).alias("nx"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"), F.min(x).alias("minx"), F.max(x).alias("maxx"))
+    market = returns.groupBy("symbol", epoch_day("date").alias("k")).agg(
+        F.count("*").alias("quotes"), F.count(y).alias("ny"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"), F.min(y).alias("miny"), F.max(y).alias("maxy"))
+    later = news.select("origin", F.col("k").alias("ky"), F.col("rows").alias("times"))
+    days = news.select(F.col("k").alias("ky"), F.lit(0).alias("none")).distinct()
+    left = news.where("nx > 0").crossJoin(lag_df).withColumn("ky", F.col("k") + F.col("lag")).join(later, ["origin", "ky"], "left").join(days, "ky", "left")
+    left = left.withColumn("times", F.coalesce("times", "none", F.lit(1))).where("times > 0")
+    same_day = market.select("symbol", "k", "quotes")
+    right = market.where("ny > 0").drop("quotes").withColumnRenamed("k", "ky").crossJoin(lag_df).withColumn("k", F.col("ky") - F.col("lag")).join(
+        same_day, ["symbol", "k"], "left").fillna({"quotes": 1}).drop("ky")
+    times = F.col("times") * F.col("quotes")
+    paired = left.join(right, ["k", "lag"]).withColumns({c: F.col(c) * times for c in ("nx", "sx", "sxx")})
+    stats = _pair_statistics(paired, ["symbol", "origin", "lag"])
+    grid = returns.select("symbol").distinct().crossJoin(scores.select("origin").distinct()).crossJoin(lag_df)
+    return grid.join(stats, ["symbol", "origin", "lag"], "left").select(
+        "symbol", "origin", "lag", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
 def day_lag_pairs(panel: DataFrame, lags: Sequence[int] = (1, -1, 2)) -> DataFrame:
     """Every row with a weight on day ``d`` paired with every row with a change on ``d + L``:
     ``(lag, date, weight, change)``, ``date`` being the news day."""

@@ -141,8 +141,8 @@ def archive_headlines(html_text: str, columns: tuple[int, ...] = (3, 4), max_art
 
     Rules in order: (1, required) the first ``h2`` in ``section.apertura``, its lines joined;
     (2, required) ``h2 > a`` in the second ``article`` child of the ``div`` in
-    ``section#principales``; then optional ``h2 > a`` in articles 1..``max_article`` of the
-    ``div.columna`` children number ``columns`` of ``section#rejilla``, column by column.
+    ``section#principales``; then optional, for each of 1..``max_article`` in turn, ``h2 > a`` in the article of
+    that number in each of the ``div.columna`` children number ``columns`` of ``section#rejilla``.
     """
     root = parse(html_text)
     sections = [e for e in root.iter() if e.tag == "section"]
@@ -172,16 +172,9 @@ def archive_headlines(html_text: str, columns: tuple[int, ...] = (3, 4), max_art
     grid = first(sections, lambda s: s.attrs.get("id") == "rejilla")
     if grid is not None:
         cols = child_elements(grid, "div", "columna")
-        for n in columns:
-            if n > len(cols):
-                continue
-            articles = child_elements(cols[n - 1], "article")
-            for i in range(1, max_article + 1):
-                if i > len(articles):
-                    break
-                link = first_link_under_h2(articles[i - 1])
-                if link is not None:
-                    t = trim(link.text())
-                    if t:
-                        out.append(t)
+        articles = [child_elements(cols[n - 1], "article") for n in columns if n <= len(cols)]
+        for i in range(max_article):
+            links = [first_link_under_h2(column[i]) for column in articles if i < len(column)]
+            texts = [trim(link.text()) for link in links if link is not None]
+            out += [t for t in texts if t]
     return out

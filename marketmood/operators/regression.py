@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.functions.stats import pearson
+from marketmood.functions.stats import pearson, varies
 
 
 def linear_fit(df: DataFrame, x: str = "weight", y: str = "change", group_cols: Sequence[str] = ()) -> DataFrame:
@@ -18,7 +18,7 @@ def linear_fit(df: DataFrame, x: str = "weight", y: str = "change", group_cols:
     ``r2`` also when ``y`` has no spread. Built from Spark's ``regr_*`` aggregates.
     """
     xc, yc = F.col(x), F.col(y)
-    ok = (F.regr_count(yc, xc) >= 2) & (F.regr_sxx(yc, xc) > 0)
+    ok = (F.regr_count(yc, xc) >= 2) & varies(xc, yc)
     slope = F.when(ok, F.try_divide(F.regr_sxy(yc, xc), F.regr_sxx(yc, xc)))
     intercept = F.when(ok, F.regr_avgy(yc, xc) - slope * F.regr_avgx(yc, xc))
     r = pearson(xc, yc)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def run_folder(path: str) -> str:
-    """A new folder under ``path`` for what this run writes."""
-    return f"{path}/run-{uuid.uuid4().hex[:12]}"
+    """A new folder under ``path`` for what this run writes; the last one by name is the latest."""
+    return f"{path}/run-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -151,15 +151,8 @@ def outlet_lead_lag_scan(spark: SparkSession, tables_dir: str, lags: Sequence[in
 
 def instrument_origin_correlations(spark: SparkSession, tables_dir: str, lags: Sequence[int] = (0, 1)) -> DataFrame:
     """Every instrument against every outlet, same day and news leading by one day."""
-    scores = inputs.normalised_scores(spark, tables_dir)
     returns = inputs.market_rows(spark, tables_dir).returns
-    aligned = panel.align_panel(scores, returns)
-    scoped = panel.scoped_slices(aligned, keys=["symbol"], include_all=False)
-    scopes = returns.select("symbol").distinct().crossJoin(
-        scores.select(F.col("origin").alias("scope")).distinct()
-    )
-    scan = correlation.day_lag(scoped, lags, ["symbol", "scope"], ABSOLUTE, scopes)
-    return scan.select("symbol", F.col("scope").alias("origin"), "lag", "r", "n")
+    return correlation.every_instrument(inputs.normalised_scores(spark, tables_dir), returns, lags)
 
 
 # --- chart tables and fits -------------------------------------------------------------------

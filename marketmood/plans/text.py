@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmood.operators import corpus, panel, scores, sentiment
 from marketmood.plans import inputs
-from marketmood.plans.output import output_dir, store
+from marketmood.plans.output import output_dir, run_folder, store
 from marketmood.sources.corpus_store import read_stored_corpus, write_corpus as store_corpus
 from marketmood.sources.score_files import read_score_file_lines, write_score_files
 from marketmood.sources.tables import read_table
@@ -123,28 +123,27 @@ def write_checkpoint(spark: SparkSession, store_path: str, last_date: str) -> No
     body.coalesce(1).write.mode("overwrite").text(f"{store_path}_checkpoint")
 
 
-def incremental_daily_scores(spark: SparkSession, tables_dir: str, checkpoint: str = CHECKPOINT,
+def incremental_daily_scores(spark: SparkSession, tables_dir: str, checkpoint: str | None = CHECKPOINT,
                              out_dir: str | None = None) -> DataFrame:
-    """Score only the days after ``checkpoint`` and append them to the stored daily scores.
+    """Score only the days after ``checkpoint`` and add them to the stored daily scores; returns these days.
 
-    A store without a checkpoint is first given the days up to ``checkpoint``; one that has its own
-    goes on from there, whatever ``checkpoint`` says. The new batch is appended by partition overwrite, then the checkpoint advances to the
-    batch's last day. Returns the batch."""
+    ``None`` goes on from the store's own checkpoint. A store without one is first given the days up to ``checkpoint``. Days are
+    added by partition overwrite, so a day scored again is replaced, and only then does the store's checkpoint advance."""
     out = output_dir(spark, "incremental_daily_scores", out_dir)
     store_path = f"{out}/daily_scores"
     lines = corpus.captured_lines(read_table(spark, tables_dir, "news_lines"))
     model = inputs.supplied_model(spark, tables_dir)
     stored = read_checkpoint(spark, store_path)
+    checkpoint = checkpoint or stored or CHECKPOINT
     if stored is None:
         earlier = lines.where(F.col("date") <= F.lit(checkpoint).cast("date"))
         append_daily_scores(daily_scores(spark, tables_dir, lines=earlier, model=model), store_path)
         write_checkpoint(spark, store_path, checkpoint)
-    checkpoint = stored or checkpoint
     batch_path = f"{out}/batch"
     batch = store(daily_scores(spark, tables_dir, lines=corpus.since_checkpoint(lines, checkpoint), model=model), batch_path)
     append_daily_scores(batch, store_path)
     last = batch.agg(F.max("date")).first()[0]
-    write_checkpoint(spark, store_path, str(last or checkpoint))
+    write_checkpoint(spark, store_path, max(str(last or checkpoint), stored or ""))
     return batch
 
 
@@ -163,9 +162,9 @@ def write_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def export_score_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily scores written in the scorer's tab-separated format and read back."""
-    out = output_dir(spark, "export_score_files", out_dir)
-    write_score_files(daily_scores(spark, tables_dir), f"{out}/weighted")
-    return read_score_file_lines(spark, f"{out}/weighted")
+    path = run_folder(f"{output_dir(spark, 'export_score_files', out_dir)}/weighted")
+    write_score_files(daily_scores(spark, tables_dir), path)
+    return read_score_file_lines(spark, path)
 
 
 # --- model fitting ---------------------------------------------------------------------------
@@ -173,18 +172,20 @@ def export_score_files(spark: SparkSession, tables_dir: str, out_dir: str | None
 def fit_lexicon_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Naive Bayes token weights and bias from the labelled headlines, stored as a model."""
     out = output_dir(spark, "fit_lexicon_model", out_dir)
-    model = sentiment.fit_lexicon_model(read_table(spark, tables_dir, "sentiment_labels"))
-    sentiment.save_model(model, f"{out}/model")
-    return sentiment.model_table(sentiment.load_model(spark, f"{out}/model"))
+    return sentiment.model_table(_stored_model(spark, tables_dir, out))
+
+
+def _stored_model(spark: SparkSession, tables_dir: str, out: str) -> sentiment.LexiconModel:
+    """The model learned from the labels, from a new folder under ``out``."""
+    path = run_folder(f"{out}/model")
+    sentiment.save_model(sentiment.fit_lexicon_model(read_table(spark, tables_dir, "sentiment_labels")), path)
+    return sentiment.load_model(spark, path)
 
 
 def learned_daily_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily sentiment of the cleaned corpus scored with a model fitted on the labels."""
     out = output_dir(spark, "learned_daily_sentiment", out_dir)
-    model = sentiment.fit_lexicon_model(read_table(spark, tables_dir, "sentiment_labels"))
-    sentiment.save_model(model, f"{out}/model")
-    stored = sentiment.load_model(spark, f"{out}/model")
-    return store(daily_scores(spark, tables_dir, model=stored), f"{out}/daily_scores")
+    return store(daily_scores(spark, tables_dir, model=_stored_model(spark, tables_dir, out)), f"{out}/daily_scores")
 
 
 def text_to_market_panel(spark: SparkSession, tables_dir: str, model_id: int = inputs.DEFAULT_MODEL,

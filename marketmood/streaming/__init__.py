@@ -1,6 +1,5 @@
 """Structured Streaming versions of the incremental jobs.
 
 Both jobs read a folder of Parquet files as a stream and keep a result table current with
-``foreachBatch`` upserts. Every batch rewrites only the days it touches (dynamic partition
-overwrite), and a batch replayed after a stop writes the same rows again, so progress kept in
-the stream checkpoint gives each line or page exactly one effect on the results."""
+``foreachBatch``. Every batch writes folders of its own, and new versions of the days that it touched. One replayed
+after a stop replaces them, so each line or page has exactly one effect on the results."""

@@ -1,4 +1,7 @@
-"""Helpers shared by the streaming jobs."""
+"""Tables that a stream adds to, one folder per micro-batch.
+
+A batch only ever writes its own folders, and reads those of earlier batches. One that runs again after a stop
+replaces what it had written, so every line or page counts once wherever the stream was stopped."""
 
 from __future__ import annotations
 
@@ -6,28 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def touched_dates(batch: DataFrame) -> list:
-    """The distinct dates of a micro-batch (a handful of days)."""
-    return [r[0] for r in batch.select("date").distinct().collect() if r[0] is not None]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of a batch; the folder counts only once Spark has marked it as complete."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_partitions(spark: SparkSession, path: str, schema: str, dates: list) -> DataFrame | None:
-    """Rows of a date-partitioned table for ``dates`` (partition pruning), or None if absent."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path).where(F.col("date").isin(dates))
+def read_batches(spark: SparkSession, path: str, schema: str, until: int | None = None) -> DataFrame:
+    """Rows of all complete batches (up to ``until``) with the column ``batch``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    done = hadoop.Path(f"{path}/batch=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    folders = [status.getPath().getParent() for status in found]
+    kept = [str(f) for f in folders if until is None or int(f.getName().split("=")[1]) <= until]
+    schema = f"{schema}, batch bigint"
+    if not kept:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*kept)
 
 
-def overwrite_days(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def latest_version(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the rows that several batches wrote for the same ``keys``, those of the last one."""
+    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return rows.join(last, [*keys, "batch"], "left_semi").drop("batch")

@@ -1,73 +1,47 @@
 """Daily sentiment kept current while corpus lines arrive as a stream.
 
-State is one row per stored file path and capture: the sum and count of the kept line scores
-of that capture. A later capture of a path replaces the earlier one (latest ``captured_at``
-wins), files captured long after their date still count, and each batch recomputes only the
-days it touched. The daily table holds ``n_lines = 0`` rows for days whose lines were all
-replaced by captures without kept lines; ``read_daily`` leaves them out.
+Every batch adds up its kept line scores by stored file and capture. The lines of a capture may arrive in
+several files or batches: their sums add up. A later capture of a file replaces the earlier one (the latest
+``captured_at`` wins), files captured long after their date still count, and each batch writes a new
+version of the days that it touched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmood.operators.corpus import BLOCKED_MARKERS, dated_lines
+from marketmood.operators.corpus import captured_lines, clean_lines
 from marketmood.operators.sentiment import LexiconModel, score_lines
-from marketmood.streaming.common import overwrite_days, read_partitions, touched_dates
+from marketmood.streaming.common import latest_version, read_batches, write_batch
 
-STATE_SCHEMA = "path string, captured_at timestamp_ntz, origin string, s double, n bigint, date date"
-DAILY_SCHEMA = "origin string, weight double, n_lines bigint, date date"
+STATE_SCHEMA = "path string, captured_at timestamp_ntz, origin string, date date, s double, n bigint"
+DAILY_SCHEMA = "origin string, date date, weight double, n_lines bigint"
 LINE_SCHEMA = "line_id bigint, path string, line_no int, text string, captured_at timestamp_ntz"
 
 
-def path_scores(lines: DataFrame, model: LexiconModel, low: float = 0.1, longer_than: int = 30) -> DataFrame:
-    """Per path and capture (latest capture of each path in ``lines`` only): sum and count of
-    the kept scores of cleaned lines. Paths whose lines are all dropped keep a zero row."""
-    rows = dated_lines(lines).where(F.col("date").isNotNull())
-    latest = Window.partitionBy("path")
-    rows = rows.withColumn("__last", F.max("captured_at").over(latest)).where(F.col("captured_at") == F.col("__last"))
-    keep = F.length("text") > longer_than
-    for b in BLOCKED_MARKERS:
-        keep = keep & ~F.contains(F.col("text"), F.lit(b))
-    prepared = rows.select(
-        "path", "captured_at", "origin", "date", F.col("line_id").alias("pos"),
-        F.when(keep, F.lower("text")).alias("text"), keep.alias("kept"),
-    )
-    scored = score_lines(prepared.where("kept").drop("kept"), model)
-    kept = scored.where(F.col("score") >= low)
-    sums = kept.groupBy("path", "captured_at").agg(F.sum("score").alias("s"), F.count(F.lit(1)).alias("n"))
-    files = prepared.select("path", "captured_at", "origin", "date").distinct()
-    return files.join(sums, ["path", "captured_at"], "left").select(
-        "path", "captured_at", "origin", F.coalesce("s", F.lit(0.0)).alias("s"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "date",
-    )
+def capture_scores(lines: DataFrame, model: LexiconModel, low: float = 0.1) -> DataFrame:
+    """Sum ``s`` and count ``n`` of the kept scores of each capture's cleaned lines, zero if none is kept."""
+    dated = captured_lines(lines)
+    kept = score_lines(clean_lines(dated), model).where(F.col("score") >= low).select("path", "captured_at", "origin", "date", "score")
+    seen = dated.select("path", "captured_at", "origin", "date", F.lit(None).cast("double").alias("score"))
+    return kept.unionByName(seen).groupBy("path", "captured_at", "origin", "date").agg(
+        F.coalesce(F.sum("score"), F.lit(0.0)).alias("s"), F.count("score").alias("n"))
 
 
-def _merge(spark: SparkSession, out_dir: str, model: LexiconModel, low: float):
+def _update(out_dir: str, model: LexiconModel, low: float):
     state_path, daily_path = f"{out_dir}/state", f"{out_dir}/daily"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = path_scores(batch, model, low)
-        staged_new = f"{out_dir}/staging/batch={batch_id}/new"
-        new.write.mode("overwrite").parquet(staged_new)
-        new = spark.read.schema(STATE_SCHEMA).parquet(staged_new)
-        dates = touched_dates(new)
-        if not dates:
-            return
-        old = read_partitions(spark, state_path, STATE_SCHEMA, dates)
-        merged = new if old is None else old.unionByName(new)
-        w = Window.partitionBy("path").orderBy(F.desc("captured_at"))
-        latest = merged.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
-        staged = f"{out_dir}/staging/batch={batch_id}/state"
-        latest.write.mode("overwrite").parquet(staged)
-        state = spark.read.schema(STATE_SCHEMA).parquet(staged)
-        overwrite_days(state, state_path, ["date"])
-        daily = state.groupBy("origin", "date").agg(
-            F.try_divide(F.sum("s"), F.sum("n").cast("double")).alias("weight"), F.sum("n").alias("n_lines")
-        )
-        overwrite_days(daily.select("origin", "weight", "n_lines", "date"), daily_path, ["date"])
+        write_batch(capture_scores(batch, model, low), state_path, batch_id)
+        state = read_batches(batch.sparkSession, state_path, STATE_SCHEMA, until=batch_id)
+        touched = state.where(F.col("batch") == batch_id).select("origin", "date").distinct()
+        captures = state.join(touched, ["origin", "date"], "left_semi").groupBy("origin", "date", "path", "captured_at").agg(
+            F.sum("s").alias("s"), F.sum("n").alias("n"))
+        files = captures.groupBy("origin", "date", "path").agg(F.max_by(F.struct("s", "n"), "captured_at").alias("last"))
+        write_batch(files.groupBy("origin", "date").agg(
+            F.try_divide(F.sum("last.s"), F.sum("last.n").cast("double")).alias("weight"), F.sum("last.n").alias("n_lines")), daily_path, batch_id)
 
     return process
 
@@ -82,7 +56,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, model: LexiconMode
         .parquet(source_dir)
     )
     return (
-        stream.writeStream.foreachBatch(_merge(spark, out_dir, model, low))
+        stream.writeStream.foreachBatch(_update(out_dir, model, low))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -91,5 +65,5 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, model: LexiconMode
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current daily sentiment: ``(origin, date, weight, n_lines)`` for days with kept lines."""
-    daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{out_dir}/daily")
+    daily = latest_version(read_batches(spark, f"{out_dir}/daily", DAILY_SCHEMA), ["origin", "date"])
     return daily.where(F.col("n_lines") > 0).select("origin", "date", "weight", "n_lines")

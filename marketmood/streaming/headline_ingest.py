@@ -1,10 +1,9 @@
 """The archive headline corpus kept current while stored archive pages arrive as a stream.
 
-State is one row per archive url: its latest successful fetch and that page's headlines. A
-later successful fetch replaces the earlier one; a failed fetch never enters the state, so it
-never removes a good page. Each batch rebuilds only the days it touched, merging the
-editions' headlines as the batch job does. A day left without headlines keeps one marker row
-(``pos = 0``) so that its old lines are replaced; ``read_corpus`` leaves markers out.
+Every batch stores its successful fetches with their headlines. Of several fetches of a url the latest counts; a
+failed fetch is never stored, so it never removes a good page. Each batch then writes a new version of the days
+that it touched, merging the editions' headlines as the batch job does. A day left without headlines
+keeps one marker row (``pos = 0``), so that its old lines are replaced; ``read_corpus`` leaves markers out.
 """
 
 from __future__ import annotations
@@ -14,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmood.operators import pages
-from marketmood.streaming.common import overwrite_days, read_partitions, touched_dates
+from marketmood.streaming.common import latest_version, read_batches, write_batch
 
 PAGE_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, status int, html string"
 STATE_SCHEMA = (
     "url string, page_id bigint, fetched_at timestamp_ntz, origin string, edition string, "
     "heads array<struct<pos:int, text:string>>, date date"
 )
-CORPUS_SCHEMA = "origin string, pos int, text string, date date"
+CORPUS_SCHEMA = "origin string, date date, pos int, text string"
 
 
 def _page_state(batch: DataFrame, editions) -> DataFrame:
@@ -37,32 +36,20 @@ def _page_state(batch: DataFrame, editions) -> DataFrame:
              F.coalesce("heads", F.array().cast("array<struct<pos:int,text:string>>")).alias("heads"), "date")
 
 
-def _merge(spark: SparkSession, out_dir: str, editions):
+def _update(out_dir: str, editions):
     state_path, corpus_path = f"{out_dir}/state", f"{out_dir}/corpus"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged_new = f"{out_dir}/staging/batch={batch_id}/new"
-        _page_state(batch, editions).write.mode("overwrite").parquet(staged_new)
-        new = spark.read.schema(STATE_SCHEMA).parquet(staged_new)
-        dates = touched_dates(new)
-        if not dates:
-            return
-        old = read_partitions(spark, state_path, STATE_SCHEMA, dates)
-        merged = new if old is None else old.unionByName(new)
-        w = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-        latest = merged.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
-        staged = f"{out_dir}/staging/batch={batch_id}/state"
-        latest.write.mode("overwrite").parquet(staged)
-        state = spark.read.schema(STATE_SCHEMA).parquet(staged)
-        overwrite_days(state, state_path, ["date"])
-        rows = state.select("page_id", "origin", "date", "edition", F.explode("heads").alias("h")).select(
-            "page_id", "origin", "date", "edition", "h.pos", "h.text"
-        )
-        days = pages.distinct_headlines(rows, editions).select("origin", "pos", "text", "date")
-        markers = state.select("origin", "date").distinct().join(days.select("origin", "date").distinct(),
-                                                                 ["origin", "date"], "left_anti")
-        empty = markers.select("origin", F.lit(0).alias("pos"), F.lit(None).cast("string").alias("text"), "date")
-        overwrite_days(days.unionByName(empty), corpus_path, ["date"])
+        write_batch(_page_state(batch, editions), state_path, batch_id)
+        state = read_batches(batch.sparkSession, state_path, STATE_SCHEMA, until=batch_id)
+        touched = state.where(F.col("batch") == batch_id).select("origin", "date").distinct()
+        fetches = state.join(touched, ["origin", "date"], "left_semi").groupBy("origin", "date", "edition", "url").agg(
+            F.max_by(F.struct("page_id", "heads"), F.struct("fetched_at", "page_id")).alias("last"))
+        rows = fetches.select("last.page_id", "origin", "date", "edition", F.explode("last.heads").alias("h")).select(
+            "page_id", "origin", "date", "edition", "h.pos", "h.text")
+        days = pages.distinct_headlines(rows, editions).select("origin", "date", "pos", "text")
+        markers = touched.select("origin", "date", F.lit(0).alias("pos"), F.lit(None).cast("string").alias("text"))
+        write_batch(days.unionByName(markers), corpus_path, batch_id)
 
     return process
 
@@ -73,7 +60,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, editions=pages.EDI
     in ``<out_dir>/checkpoint``."""
     stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     return (
-        stream.writeStream.foreachBatch(_merge(spark, out_dir, editions))
+        stream.writeStream.foreachBatch(_update(out_dir, editions))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -82,5 +69,5 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, editions=pages.EDI
 
 def read_corpus(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current headline corpus ``(origin, date, pos, text)``."""
-    corpus = spark.read.schema(CORPUS_SCHEMA).parquet(f"{out_dir}/corpus")
+    corpus = latest_version(read_batches(spark, f"{out_dir}/corpus", CORPUS_SCHEMA), ["origin", "date"])
     return corpus.where(F.col("pos") > 0).select("origin", "date", "pos", "text")

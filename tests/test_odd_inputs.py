@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketmood.functions.stats import pearson
@@ -10,6 +11,7 @@ from marketmood.functions.text import nfc, visible_lines
 from marketmood.operators.html_tree import Element, _Builder
 from marketmood.operators.kmeans import centres
 from marketmood.operators.pages import front_page_corpus
+from marketmood.operators.regression import linear_fit
 from marketmood.operators.sentiment import LexiconModel, score_lines
 from marketmood.plans import text
 from marketmood.sources.panel_csv import read_panel_csv, write_panel_csv
@@ -55,11 +57,26 @@ def test_incremental_scores_run_again(spark, sf_dir, tmp_path):
     first = text.incremental_daily_scores(spark, sf_dir, out_dir=str(tmp_path))
     stored = text.read_daily_store(spark, f"{tmp_path}/daily_scores")
     n = stored.count()
-    assert first.count() > 0 and text.incremental_daily_scores(spark, sf_dir, out_dir=str(tmp_path)).count() == 0
+    rows = first.count()
+    assert rows > 0 and text.incremental_daily_scores(spark, sf_dir, out_dir=str(tmp_path)).count() == rows
+    assert text.incremental_daily_scores(spark, sf_dir, None, str(tmp_path)).count() == 0
     again = text.read_daily_store(spark, f"{tmp_path}/daily_scores")
     assert again.count() == n == again.select("origin", "date").distinct().count()
 
 
+@pytest.mark.parametrize("job", [text.export_score_files, text.fit_lexicon_model, text.learned_daily_sentiment])
+def test_jobs_run_again_into_the_same_folder(spark, odd_dir, tmp_path, job):
+    first, second = (job(spark, odd_dir, out_dir=str(tmp_path)) for _ in range(2))
+    assert first.count() == second.count() > 0
+
+
+def test_constant_sentiment_has_no_line(spark):
+    days = spark.range(2000).selectExpr("id div 7 as week", "0.1D as weight", "cast(id % 5 as double) as change")
+    weeks = days.groupBy("week").agg(F.avg("weight").alias("weight"), F.avg("change").alias("change"))
+    line = linear_fit(weeks).first()
+    assert (line.slope, line.intercept, line.r2, line.n) == (None, None, None, 286)
+
+
 def test_front_page_corpus_reads_the_latest_usable_fetch(spark):
     day = lambda hour: dt.datetime(2019, 3, 4, hour)
     rows = [  # made-up pages

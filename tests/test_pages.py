@@ -93,13 +93,13 @@ PAGE = """<html><body><nav><ul><li>Uno<li>Dos</ul></nav>
 <section id="principales"><div><article><h2><a>Uno</a></h2></article>
 <article><div><h2><a> Dos </a></h2><p>texto</div></article></div></section>
 <section id="rejilla"><div class="columna"></div><div class="columna"></div>
-<div class="columna"><article><h2><a>C3A1</a></h2><p>sin cerrar</article><article><h2>sin enlace</h2></article></div>
-<div class="columna"><article><h2><a>C4A1</a></h2></article></div></section>
+<div class="columna"><article><h2><a>C3A1</a></h2><p>sin cerrar</article><article><h2>sin enlace</h2></article><article><h2><a>C3A3</a></h2></article></div>
+<div class="columna"><article><h2><a>C4A1</a></h2></article><article><h2><a>C4A2</a></h2></article></div></section>
 <!-- <h2>Retirado</h2> --></body></html>"""
 
 
 def test_archive_headlines_rules():
-    assert archive_headlines(PAGE) == ["Primera línea segunda", "Dos", "C3A1", "C4A1"]
+    assert archive_headlines(PAGE) == ["Primera línea segunda", "Dos", "C3A1", "C4A1", "C4A2", "C3A3"]
 
 
 def test_missing_required_headline_drops_edition():

@@ -53,7 +53,7 @@ def test_job_matches_sql(spark, sf_dir, duck, name):
 
 
 @pytest.mark.parametrize("name", ["news_market_panel", "correlation_report", "signal_hit_rates", "filled_daily_panel",
-                                  "market_returns", "read_score_files"])
+                                  "market_returns", "read_score_files", "instrument_origin_correlations"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     got = getattr(study, name)(spark, odd_dir).collect()
     want = duck_for(odd_dir).execute(CASES[name]).fetchall()
