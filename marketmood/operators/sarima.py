@@ -2,9 +2,8 @@
 per series and order.
 
 The model is ``phi(B) Phi(B^s) (1-B)^d (1-B^s)^D y = theta(B) Theta(B^s) e`` with no constant.
-Each fit minimises the squared one-step errors with a short, iteration-capped
-Levenberg-Marquardt routine in NumPy; standard errors come from the Gauss-Newton
-approximation ``sigma^2 (J'J)^-1``. For the order search every candidate is scored on the
+Each fit minimises the squared one-step errors by damped Gauss-Newton steps in NumPy, until a
+further step can't lower them noticeably; standard errors come from the approximation ``sigma^2 (J'J)^-1``. For the order search every candidate is scored on the
 same trailing observations, so their AICs are comparable (across different ``d`` or ``D`` only
 as a heuristic). A fit that fails becomes a row with an ``error``.
 """
@@ -26,7 +25,9 @@ SEASON = 7
 CHOSEN_ORDER = (0, 0, 2, 1, 1, 2)
 Z975 = NormalDist().inv_cdf(0.975)
 # A fit that hasn't converged by then is an error, never a result.
-MAX_ITER = 500
+MAX_STEPS = 500
+# A fit is finished when its last ten steps took less than this share off the squared errors.
+TOLERANCE = 1e-7
 
 
 def full_grid(max_order: int = 2) -> list[tuple[int, int, int, int, int, int]]:
@@ -34,10 +35,6 @@ def full_grid(max_order: int = 2) -> list[tuple[int, int, int, int, int, int]]:
     return list(itertools.product(range(max_order + 1), repeat=6))
 
 
-def _polymul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.convolve(a, b)
-
-
 def _lag_poly(coefs: Sequence[float], step: int, sign: float) -> np.ndarray:
     poly = np.zeros(step * len(coefs) + 1)
     poly[0] = 1.0
@@ -73,34 +70,58 @@ class Order:
                 + [f"ar.S.L{i * self.s}" for i in range(1, self.sp + 1)]
                 + [f"ma.S.L{i * self.s}" for i in range(1, self.sq + 1)])
 
-    def residuals(self, w: np.ndarray, theta: np.ndarray) -> np.ndarray:
-        """One-step errors of the differenced series ``w``; zeros before the AR lags fill up."""
-        p, q, sp, sq, s = self.p, self.q, self.sp, self.sq, self.s
-        ar = _polymul(_lag_poly(theta[:p], 1, -1.0), _lag_poly(theta[p + q:p + q + sp], s, -1.0))
-        ma = _polymul(_lag_poly(theta[p:p + q], 1, 1.0), _lag_poly(theta[p + q + sp:], s, 1.0))
-        start = len(ar) - 1
-        n = len(w)
-        u = np.zeros(n)
-        if start < n:
-            u[start:] = np.convolve(w, ar)[start:n]
-        e = np.zeros(n)
-        mlags = np.nonzero(ma[1:])[0] + 1
-        if len(mlags) == 0:
-            e[start:] = u[start:]
-            return e
-        terms = [(int(j), float(ma[j])) for j in mlags]
-        ul = u.tolist()
-        el = [0.0] * n
-        for t in range(start, n):
-            acc = ul[t]
-            for j, c in terms:
-                if t >= j:
-                    acc -= c * el[t - j]
-            el[t] = acc
-        return np.asarray(el)
-
-
-def fit(y: np.ndarray, order: Order, skip: int | None = None):
+    def errors(self, w: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One-step errors of the differenced series ``w``, zero before the AR lags fill up, and their derivatives by ``theta``.
+
+        The errors are the AR side divided by the MA polynomial. That division is a convolution with the polynomial's
+        inverse series, which all derivatives share."""
+        p, q, sp, s = self.p, self.q, self.sp, self.s
+        ar, seasonal_ar = _lag_poly(theta[:p], 1, -1.0), _lag_poly(theta[p + q:p + q + sp], s, -1.0)
+        ma, seasonal_ma = _lag_poly(theta[p:p + q], 1, 1.0), _lag_poly(theta[p + q + sp:], s, 1.0)
+        n, start = len(w), p + s * sp
+        inverse = np.convolve(_inverse(ma, 1, n), _inverse(seasonal_ma, s, n))[:n]
+
+        def filtered(series: np.ndarray, poly: np.ndarray, lag: int = 0) -> np.ndarray:
+            """``series`` under ``poly``, ``lag`` steps later, divided by the MA side; nothing counts before ``start``."""
+            own = np.zeros(n)
+            own[lag:] = np.convolve(series, poly)[:n - lag]
+            own[:start] = 0
+            return np.convolve(own, inverse)[:n]
+
+        e = filtered(w, np.convolve(ar, seasonal_ar))
+        slopes = [-filtered(w, seasonal_ar, i) for i in range(1, p + 1)] + [-filtered(e, seasonal_ma, i) for i in range(1, q + 1)]
+        slopes += [-filtered(w, ar, i * s) for i in range(1, sp + 1)] + [-filtered(e, ma, i * s) for i in range(1, self.sq + 1)]
+        return e, np.column_stack(slopes) if slopes else np.zeros((n, 0))
+
+
+def invertible(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """MA coefficients for any numbers ``x``, and their derivatives: those under which errors fade instead of growing.
+
+    Every other MA model has a twin among these with the same autocorrelations. Without the limit, growing errors
+    would make the sum of squares small for no reason in the data."""
+    share, slope = x / np.sqrt(1 + x * x), (1 + x * x) ** -1.5
+    coefs, slopes = np.zeros(0), np.zeros((0, len(x)))
+    for k in range(len(x)):  # partial autocorrelations to coefficients, one lag more each time
+        by = np.zeros((k + 1, len(x)))
+        by[:k] = slopes + share[k] * slopes[::-1]
+        by[:k, k] += slope[k] * coefs[::-1]
+        by[k, k] = slope[k]
+        coefs, slopes = np.r_[coefs + share[k] * coefs[::-1], share[k]], by
+    return coefs, slopes
+
+
+def _inverse(poly: np.ndarray, step: int, n: int) -> np.ndarray:
+    """First ``n`` terms of the series ``1 / poly``, whose lags are multiples of ``step``."""
+    terms = poly[step::step].tolist()
+    values = [1.0]
+    for t in range(1, -(-n // step) if terms else 1):
+        values.append(-sum(c * values[t - j] for j, c in enumerate(terms, 1) if t >= j))
+    out = np.zeros(n)
+    out[:len(values) * step:step] = values
+    return out
+
+
+def fit(y: np.ndarray, order: Order, skip: int | None = None, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS):
     """Conditional least-squares fit. ``skip``: observations of ``y`` left out of the sum of
     squares (default: those the order itself consumes). Returns a dict or raises."""
     w = difference(y, order.d, order.sd, order.s)
@@ -108,60 +129,44 @@ def fit(y: np.ndarray, order: Order, skip: int | None = None):
     first = (skip if skip is not None else order.lost) - offset
     if first < 0 or len(w) - first < order.k + 2:
         raise ValueError("series too short for this order")
-    theta = np.zeros(order.k)
-
-    def errors(th):
-        return order.residuals(w, th)[first:]
-
-    e = errors(theta)
-    sse = float(e @ e)
-    lam = 1e-3
-    for _ in range(MAX_ITER if order.k else 0):
-        jac = np.empty((len(e), order.k))
-        for j in range(order.k):
-            h = 1e-6 * max(1.0, abs(theta[j]))
-            th = theta.copy()
-            th[j] += h
-            jac[:, j] = (errors(th) - e) / h
-        g = jac.T @ e
-        a = jac.T @ jac
-        improved = False
-        for _ in range(8):
-            step = np.linalg.solve(a + lam * np.diag(np.diag(a) + 1e-12), -g)
-            cand = theta + step
-            ce = errors(cand)
-            csse = float(ce @ ce)
-            if np.isfinite(csse) and csse < sse:
-                improved = True
-                rel = (sse - csse) / max(sse, 1e-300)
-                theta, e, sse = cand, ce, csse
-                lam = max(lam / 3, 1e-9)
-                break
-            lam *= 4
-        if not improved or rel < 1e-8:
+    ma = slice(order.p, order.p + order.q), slice(order.k - order.sq, order.k)
+
+    def at(x: np.ndarray):
+        """Coefficients, all errors, their derivatives by the coefficients and by ``x``, and the sum of squares."""
+        theta, turn = x.copy(), np.eye(order.k)
+        for part in ma:
+            theta[part], turn[part, part] = invertible(x[part])
+        errors, slopes = order.errors(w, theta)
+        return theta, errors, slopes[first:], slopes[first:] @ turn, float(errors[first:] @ errors[first:])
+
+    x, damping, raise_by = np.zeros(order.k), 1e-3, 2.0
+    theta, full, jac, by_x, sse = at(x)
+    course = [sse]
+    for _ in range(max_steps if order.k else 0):
+        a, g = by_x.T @ by_x, by_x.T @ full[first:]
+        scale = np.diag(a) + 1e-12
+        step = np.linalg.solve(a + np.diag(damping * scale), -g)
+        tried = at(x + step)
+        if tried[-1] < sse:
+            gain = (sse - tried[-1]) / float(step @ (damping * scale * step - g))
+            damping, raise_by = max(damping * max(1 / 3, 1 - (2 * gain - 1) ** 3), 1e-12), 2.0
+            x, (theta, full, jac, by_x, sse) = x + step, tried
+            course.append(sse)
+        else:
+            damping, raise_by = damping * raise_by, raise_by * 2
+        if damping > 1e12 or len(course) > 10 and course[-11] - sse < tolerance * sse:
             break
     else:
         if order.k:
-            raise ValueError(f"not converged after {MAX_ITER} steps")
-    if not np.isfinite(sse):
-        raise ValueError("sum of squares is not finite")
+            raise ValueError(f"not converged after {max_steps} steps")
+    e = full[first:]
     n = len(e)
     sigma2 = sse / n
-    if sigma2 <= 0:
-        raise ValueError("zero residual variance")
+    if not np.isfinite(sse) or sigma2 <= 0:
+        raise ValueError("no finite, positive residual variance")
     llf = -n / 2 * (math.log(2 * math.pi * sigma2) + 1)
     aic = -2 * llf + 2 * (order.k + 1)
-    se = np.full(order.k, np.nan)
-    if order.k:
-        jac = np.empty((n, order.k))
-        for j in range(order.k):
-            h = 1e-6 * max(1.0, abs(theta[j]))
-            th = theta.copy()
-            th[j] += h
-            jac[:, j] = (errors(th) - e) / h
-        cov = sigma2 * np.linalg.pinv(jac.T @ jac)
-        se = np.sqrt(np.clip(np.diag(cov), 0, None))
-    full = order.residuals(w, theta)
+    se = np.sqrt(np.clip(np.diag(sigma2 * np.linalg.pinv(jac.T @ jac)), 0, None)) if order.k else np.zeros(0)
     return {"theta": theta, "se": se, "sigma2": sigma2, "aic": aic, "nobs": n,
             "resid": full, "offset": offset, "start": offset + first}
 
@@ -273,14 +278,15 @@ def coefficients(series: DataFrame, order: tuple[int, ...] = CHOSEN_ORDER, s: in
 
 def insample_predictions(series: DataFrame, order: tuple[int, ...] = CHOSEN_ORDER, s: int = SEASON) -> DataFrame:
     """One-step in-sample predictions of every series, ``pred = real - error`` wherever the
-    conditional errors are defined (the fit uses the whole series)."""
+    conditional errors are defined (the fit uses the whole series). A series that can't be fitted keeps all its weeks, with
+    null predictions."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         sid = pdf["series_id"].iloc[0]
         try:
             pdf, y, res = _fit_one(pdf, order, s)
         except Exception:
-            return pd.DataFrame(columns=["series_id", "week_end", "pred", "real", "error"])
+            return pd.DataFrame({"series_id": sid, "week_end": pdf["week_end"], "pred": None, "real": pdf["value"], "error": None})
         resid = res["resid"]
         off, start = res["offset"], res["start"]
         idx = np.arange(start, len(y))

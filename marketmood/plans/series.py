@@ -59,9 +59,13 @@ def sarima_insample_predictions(spark: SparkSession, tables_dir: str, since: str
 
 
 def sarima_prediction_error(spark: SparkSession, tables_dir: str, since: str = PREDICT_FROM) -> DataFrame:
-    preds = sarima_insample_predictions(spark, tables_dir, since)
+    return prediction_error(sarima_insample_predictions(spark, tables_dir, since))
+
+
+def prediction_error(predictions: DataFrame) -> DataFrame:
+    """``(series_id, mse, rmse)`` to two places; null for series without predictions."""
     mse = F.avg(F.col("error") * F.col("error"))
-    return preds.groupBy("series_id").agg(F.round(mse, 2).alias("mse"), F.round(F.sqrt(mse), 2).alias("rmse"))
+    return predictions.groupBy("series_id").agg(F.round(mse, 2).alias("mse"), F.round(F.sqrt(mse), 2).alias("rmse"))
 
 
 def sarima_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:

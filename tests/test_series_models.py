@@ -6,7 +6,8 @@ import math
 import numpy as np
 import pytest
 
-from marketmood.operators import adf, kmeans, sarima, timeseries
+from marketmood.operators import adf, diagnostics, kmeans, sarima, timeseries
+from marketmood.plans import series
 
 
 def weekly_rows(values, sid="s", start=dt.date(2015, 1, 4)):
@@ -103,6 +104,73 @@ def test_sarima_recovers_planted_ma1():
     assert res["theta"][0] == pytest.approx(0.5, abs=0.1)
 
 
+def seasonal_series(n=300, seed=7):
+    """Noise through the chosen order's MA side, summed up over its season of seven weeks."""
+    e = np.random.default_rng(seed).normal(size=n)
+    y = np.zeros(n)
+    for t in range(n):
+        past = lambda lag: e[t - lag] if t >= lag else 0.0
+        y[t] = (y[t - 7] if t >= 7 else 0) + e[t] + 0.4 * past(1) - 0.2 * past(2) - 0.5 * past(7) - 0.2 * past(8) + 0.1 * past(9)
+    return y
+
+
+def test_errors_and_slopes_follow_the_recursion():
+    """Against the model written out week by week, and differences of it."""
+    w, order, theta = seasonal_series(60), sarima.Order(1, 0, 2, 1, 0, 1), np.array([0.5, 0.4, -0.2, 0.3, -0.6])
+
+    def errors(th):
+        ar = {1: th[0], 7: th[3], 8: -th[0] * th[3]}
+        ma = {1: th[1], 2: th[2], 7: th[4], 8: th[1] * th[4], 9: th[2] * th[4]}
+        e = np.zeros(60)
+        for t in range(8, 60):
+            e[t] = w[t] - sum(c * w[t - j] for j, c in ar.items()) - sum(c * e[t - j] for j, c in ma.items() if t >= j)
+        return e
+
+    got, slopes = order.errors(w, theta)
+    assert got == pytest.approx(errors(theta))
+    for i in range(5):
+        h = np.eye(5)[i] * 1e-6
+        assert slopes[:, i] == pytest.approx((errors(theta + h) - errors(theta - h)) / 2e-6, abs=1e-5)
+
+
+def test_a_longer_search_changes_no_aic():
+    rng = np.random.default_rng(2)
+    for y in (rng.normal(size=210), np.cumsum(rng.normal(size=210)), seasonal_series(210)):
+        for order in sarima.full_grid()[::41]:
+            short, long = (sarima.fit(y, sarima.Order(*order), 32, **more)["aic"] for more in ({}, {"tolerance": 1e-11, "max_steps": 5000}))
+            assert short == pytest.approx(long, abs=0.01), order
+
+
+def test_chosen_order_on_a_planted_series(spark):
+    rows = weekly_rows(seasonal_series(), "planted") + weekly_rows([1.0] * 60, "flat") + weekly_rows([1.0, 2.0], "short")
+    df = spark.createDataFrame([(s, d, float(v)) for s, d, v in rows], SERIES)
+    terms = {(r.series_id, r.term): r for r in sarima.coefficients(df).collect()}
+    for term, want in (("ma.L1", 0.4), ("ma.L2", -0.2), ("sigma2", 1.0)):
+        r = terms["planted", term]
+        assert r.coef == pytest.approx(want, abs=0.2)
+        if term != "sigma2":
+            assert (r.ci_low + r.ci_high) / 2 == pytest.approx(r.coef) and r.z == pytest.approx(r.coef / r.std_err)
+            assert r.p_value == pytest.approx(math.erfc(abs(r.z) / math.sqrt(2)))
+    assert {s for s, t in terms if t.startswith("error")} == {"flat", "short"}
+    predicted = sarima.insample_predictions(df)
+    by_series = {s: [r for r in predicted.orderBy("week_end").collect() if r.series_id == s] for s in ("planted", "flat", "short")}
+    assert len(by_series["flat"]) == 60 and len(by_series["short"]) == 2 and all(r.pred is None for r in by_series["flat"] + by_series["short"])
+    errors = np.array([r.error for r in by_series["planted"]])
+    assert all(r.pred + r.error == pytest.approx(r.real) for r in by_series["planted"]) and errors.std() == pytest.approx(1, abs=0.15)
+    summary = {r.series_id: (r.mse, r.rmse) for r in series.prediction_error(predicted).collect()}
+    assert summary == {"planted": (round((errors**2).mean(), 2), round(math.sqrt((errors**2).mean()), 2)), "flat": (None, None), "short": (None, None)}
+
+    shown = diagnostics.residual_diagnostics(predicted.select("series_id", "week_end", "error")).orderBy("x").collect()
+    kind = lambda k: np.array([(r.x, r.y) for r in shown if r.kind == k])
+    z = (errors - errors.mean()) / errors.std(ddof=1)
+    assert {r.series_id for r in shown} == {"planted"} and kind("standardized")[:, 1] == pytest.approx(z)
+    bins, density, qq, acf = (kind(k) for k in ("histogram", "density", "normal_qq", "acf"))
+    assert (bins[:, 1] * np.diff(bins[:, 0]).min()).sum() == pytest.approx(1)
+    assert np.trapezoid(density[:, 1], density[:, 0]) == pytest.approx(1, abs=0.05)
+    assert qq[:, 1] == pytest.approx(np.sort(z)) and qq[:, 0] == pytest.approx(-qq[::-1, 0])
+    assert acf[:, 1] == pytest.approx([(z[k:] * z[:-k]).sum() / (z * z).sum() for k in range(1, 11)])
+
+
 def test_order_search_records_failures_and_picks_first_best(spark):
     rng = np.random.default_rng(1)
     df = spark.createDataFrame(weekly_rows(rng.normal(size=40)), SERIES)
