@@ -3,9 +3,9 @@
 Every paragraph earns points for its length and its commas and passes them to its ancestors, in
 full to its parent and less to those above; an element's points are discounted by the share of its
 text that lies in links. The element with the most points shows where the article is: the article or
-main element around it is returned whole, and without one, its siblings with prose are kept too. Navigation, forms, adverts, notices and
-reader comments are left out before anything is scored. An element that only looks like one of them
-by its name, but holds the article itself, stays.
+main element around it is returned whole, and without one, its siblings with prose are kept too.
+Navigation, forms, adverts, notices and reader comments are left out before anything is scored. An element
+that only looks like one of them by its name stays: one that holds the article, a part of it with prose, or a heading.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd", *HEADINGS}
 # Elements that a new block of the same kind, or for p any block, closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 STOPS = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "html", "aside", "nav", "form", "td", "th"}
@@ -48,6 +49,8 @@ FOREIGN = re.compile(
 # Classes that say what else is on the page (has-sidebar), and those of an element with content.
 STATES = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without)[_-]\S+", re.I)
 CONTENT = re.compile(r"(?:^|\s)(?:article|content|entry|main|page|post|site|story|wrapper|container)(?:$|\s)", re.I)
+#: Characters of prose outside links with which a part of an article is no side block, whatever its name.
+OWN_PROSE = 100
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 
 
@@ -125,7 +128,7 @@ def _kind(tag: str, attributes: str, open_tags: dict[str, int]) -> int:
     if tag in RAW or tag in LEFT_OUT or tag in FIELD_NAMES and open_tags.get("form"):
         return NEVER
     kind = OTHER if tag in ASIDES else SIDE if tag == "form" or tag == "header" and not in_article else PLAIN
-    if tag in ("html", "body", "main") or not attributes:
+    if tag in ("html", "body", "main") or not attributes or tag in HEADINGS and in_article:
         return kind
     names = []
     for name, *values in ATTRIBUTE.findall(attributes):
@@ -134,7 +137,7 @@ def _kind(tag: str, attributes: str, open_tags: dict[str, int]) -> int:
             return NEVER
         if name == "role" and value.lower() in ROLES and tag != "article":
             kind = max(kind, SIDE)
-        elif name in ("class", "id"):
+        elif name == "class" or name == "id" and tag not in HEADINGS:  # a heading's id repeats its words
             names.append(STATES.sub("", value))
     if any(map(FOREIGN.search, names)) and not any(map(CONTENT.search, names)):
         return OTHER if tag != "article" or in_article else kind
@@ -143,17 +146,22 @@ def _kind(tag: str, attributes: str, open_tags: dict[str, int]) -> int:
 
 def _leave_out(order: list[Element]) -> None:
     """Set ``out`` for what isn't the article. A side block stays if it holds the page's article or
-    main element or, on a page without one, most of the prose; its own side blocks still go."""
-    prose, depth = {}, {}
+    main element or, on a page without one, most of the prose; its own side blocks still go. Inside an article
+    element a name isn't enough: a section with prose of its own stays."""
+    prose, depth, text, inside = {}, {}, {}, set()
     for node in order:  # parents first
         up = node.parent
+        if up is not None and (up.tag == "article" or up in inside):
+            inside.add(node)
         node.out = node.kind == NEVER or up is not None and up.out
         depth[node] = (node.kind != PLAIN) + (depth[up] if up is not None else 0)
     if not any(depth.values()):
         return
     unmarked = 0
     for node in reversed(order):
-        own = 0 if node.out or node.tag == "a" else sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        held = 0 if node.out else sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        text[node] = held + sum(text[c] for c in node.children if isinstance(c, Element))
+        own = 0 if node.tag == "a" else held
         unmarked += 0 if depth[node] else own
         prose[node] = 0 if node.tag == "a" else own + sum(
             prose[c] for c in node.children if isinstance(c, Element) and not (c.kind == OTHER and c.tag not in ASIDES))
@@ -174,6 +182,8 @@ def _leave_out(order: list[Element]) -> None:
             most = 2 * prose[node] > total
             if node in around:
                 node.out = node.tag in ASIDES and not most
+            elif node.kind == SIDE and node in inside:
+                node.out = prose[node] < OWN_PROSE or 2 * prose[node] < text[node]
             else:
                 node.out = node.kind == OTHER or article is not None or not most
 

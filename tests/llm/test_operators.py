@@ -201,6 +201,20 @@ def test_main_text_in_wrappers_named_like_side_blocks():
     assert main_text.extract_main_text("<div id=root></div><div class=cookie-consent><p>We use cookies, many.</p></div>") == ""
 
 
+def test_main_text_keeps_parts_named_like_side_blocks():
+    """Generated ids repeat a heading's words, which may be those of a menu."""
+    words = "A sentence of the article, long enough to be prose, and another one. " * 3
+    for part, want in [
+        ('<h2 id="related-work">Related work</h2>', "Related work"), ('<h1 class="article-header">Title</h1>', "Title"),
+        (f'<section id="social-history"><h2>Social history</h2><p>{words}</p></section>', f"Social history\n{words.strip()}"),
+        (f'<section id="menu"><p>{words}</p><p>{words}</p><p>{words}</p></section>', "\n".join([words.strip()] * 3)),
+        ('<div class="related"><p>See also</p><a href=x>Another article, with a long name, that is only a link</a></div>', ""),
+        ('<div class="share">Share this</div>', ""), (f'<div class="comments"><p>{words * 4}</p></div>', ""),
+    ]:
+        got = main_text.extract_main_text(f"<body><nav>Home</nav><article><p>{words}</p>{part}</article></body>")
+        assert got == "\n".join(filter(None, [words.strip(), want])), part
+
+
 def test_main_text_keeps_short_sections():
     long, short = "<p>" + "word " * 100 + "</p>", "<p>" + "last " * 96 + "</p>"
     for tag in ("article", "main", "div"):
