@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.operators import causality, corpus, model_evaluation, panel, scores, sentiment, walk_forward, word_trends
+from marketmood.operators import causality, corpus, event_study, model_evaluation, panel, scores, sentiment, walk_forward, word_trends
 from marketmood.plans import inputs
 from marketmood.plans.output import output_dir, run_folder, store
 from marketmood.plans.pages import archive_headline_corpus
@@ -40,6 +40,12 @@ def correlation_chance_test(spark: SparkSession, tables_dir: str, out_dir: str |
     return causality.discovery_rates(tests)
 
 
+def news_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every instrument moved in the days around unusually good or bad news."""
+    events = event_study.news_events(inputs.score_rows(spark, tables_dir).scores)
+    return event_study.event_study(events, inputs.market_rows(spark, tables_dir).returns)
+
+
 def sentiment_drivers(spark: SparkSession, tables_dir: str, model_id: int = inputs.DEFAULT_MODEL) -> DataFrame:
     """The ten words that moved each outlet's sentiment most from one month to the next."""
     raw = read_table(spark, tables_dir, "news_lines")

@@ -23,6 +23,23 @@ SELECT date, news_date, indicator, signal, signal = 'SELL' AS held, change,
        product(1 + change / 100) OVER (ORDER BY date) AS benchmark
 FROM followed"""
 
+NEWS_EVENT_STUDY_SQL = f"""WITH {SCORES_CTE.strip()},
+{MARKET_CTE.strip()},
+news AS (SELECT date, avg(weight) AS indicator FROM scores GROUP BY date),
+usual AS (SELECT avg(indicator) AS m, stddev_samp(indicator) AS sd FROM news),
+events AS (
+  SELECT date, CASE WHEN indicator > m THEN 'good' ELSE 'bad' END AS event FROM news, usual WHERE abs(indicator - m) > 2 * sd
+), days AS (
+  SELECT symbol, date, avg(change) AS change, row_number() OVER (PARTITION BY symbol ORDER BY date) AS pos FROM returns WHERE change IS NOT NULL GROUP BY 1, 2
+), usual_change AS (SELECT symbol, avg(change) AS m, max(pos) AS last FROM days GROUP BY 1),
+starts AS (
+  SELECT u.symbol, e.event, e.date, (SELECT min(pos) FROM days d WHERE d.symbol = u.symbol AND d.date >= e.date) AS pos, u.m, u.last FROM events e, usual_change u
+)
+SELECT s.symbol, s.event, CAST(d.pos - s.pos AS INTEGER) AS day, count(*) AS n, avg(d.change) - any_value(s.m) AS abnormal,
+       CASE WHEN min(d.change) < max(d.change) THEN (avg(d.change) - any_value(s.m)) / (stddev_samp(d.change) / sqrt(count(*))) END AS t_stat
+FROM starts s JOIN days d ON d.symbol = s.symbol AND d.pos BETWEEN s.pos - 5 AND s.pos + 5
+WHERE s.pos > 5 AND s.pos + 5 <= s.last GROUP BY 1, 2, 3"""
+
 SENTIMENT_DRIVERS_SQL = f"""WITH {CORPUS_CTE.strip()},
 months AS (SELECT origin, date_trunc('month', date) AS month, count(*) AS n FROM cleaned GROUP BY 1, 2),
 words AS (

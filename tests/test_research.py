@@ -1,6 +1,8 @@
 """The research jobs against reference SQL, brute force and the laws that they obey."""
 
 import math
+import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 
 from marketmood.operators import causality, model_evaluation, sentiment, walk_forward
 from marketmood.plans import inputs, research, research_sql
+from marketmood.plans.pages import archive_headline_corpus
 from marketmood.sources.quote_files import MissingColumn, read_quote_files
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
 
-@pytest.mark.parametrize("name", ["walk_forward_backtest", "sentiment_drivers"])
+@pytest.mark.parametrize("name", ["walk_forward_backtest", "sentiment_drivers", "news_event_study"])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_jobs_match_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
@@ -166,6 +169,34 @@ def test_market_models_equal_those_fitted_one_by_one(spark, sf_dir, tmp_path):
     assert sentiment.load_model(spark, str(stored)).weights.count() > 100
 
 
+# --- headlines to panel --------------------------------------------------------------------------
+
+def test_archive_headline_panel(spark, sf_dir, tmp_path):
+    """Daily means of line scores worked out in Python, on a calendar without gaps."""
+    got = research.archive_headline_panel(spark, sf_dir, out_dir=str(tmp_path)).collect()
+    duck = duck_for(sf_dir)
+    weights = dict(duck.execute("SELECT DISTINCT token, weight FROM sentiment_lexicon WHERE model_id = 1").fetchall())
+    bias, = duck.execute("SELECT bias FROM sentiment_models WHERE model_id = 1").fetchone()
+    daily = defaultdict(list)
+    for r in archive_headline_corpus(spark, sf_dir).collect():
+        words = re.findall(r"[^\W_]+", unicodedata.normalize("NFC", r.text).lower())
+        score = 1 / (1 + math.exp(-(bias + sum(weights.get(w, 0) for w in words))))
+        if score >= 0.1:
+            daily[r.origin, r.date].append(score)
+    means = {k: sum(v) / len(v) for k, v in daily.items()}
+    low, high = min(means.values()), max(means.values())
+    found = defaultdict(list)
+    for r in got:
+        found[r.origin, r.date].append(r.weight)
+    for key, mean in means.items():
+        assert set(map(lambda w: round(w, 9), found[key])) == {round((mean - low) / (high - low), 9)}
+    assert all(set(v) == {0.5} for k, v in found.items() if k not in means)
+    for origin in {o for o, _ in means}:
+        days = sorted(d for o, d in found if o == origin)
+        assert (days[-1] - days[0]).days == len(days) - 1
+    assert {p.name for p in tmp_path.iterdir()} == {"headlines", "daily_scores", "complete", "filled"}
+
+
 # --- quote files -----------------------------------------------------------------------------------
 
 def test_quote_files_are_read_by_their_own_headers(spark, tmp_path):
