@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.operators import causality, corpus, event_study, model_evaluation, panel, scores, sentiment, walk_forward, word_trends
+from marketmood.operators import causality, corpus, event_study, model_evaluation, panel, scores, sentiment, stories, walk_forward, word_trends
 from marketmood.plans import inputs
 from marketmood.plans.output import output_dir, run_folder, store
 from marketmood.plans.pages import archive_headline_corpus
@@ -53,6 +53,14 @@ def sentiment_drivers(spark: SparkSession, tables_dir: str, model_id: int = inpu
     return word_trends.sentiment_drivers(lines, raw, inputs.supplied_model(spark, tables_dir, model_id))
 
 
+def story_leaders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many lines each outlet printed before, after or on the day of similar ones of other outlets."""
+    raw = read_table(spark, tables_dir, "news_lines")
+    lines = corpus.clean_lines(corpus.captured_lines(raw))
+    worded = store(stories.worded_lines(lines), f"{output_dir(spark, 'story_leaders', out_dir)}/words")
+    return stories.story_leaders(worded, raw)
+
+
 def market_trained_sentiment(spark: SparkSession, tables_dir: str, symbol: str = SYMBOL, out_dir: str | None = None) -> DataFrame:
     """Daily scores by models learned from how the market moved after earlier news. The latest month's model is stored
     for ``sentiment.load_model``."""

@@ -53,3 +53,20 @@ words AS (
 )
 SELECT origin, month, CAST(row_number() OVER (PARTITION BY origin, month ORDER BY abs(contribution) DESC, token) AS INTEGER) AS rank, token, contribution
 FROM moves WHERE contribution <> 0 QUALIFY rank <= 10"""
+
+STORY_LEADERS_SQL = f"""WITH {CORPUS_CTE.strip()},
+lines AS (
+  SELECT origin, date, pos, list_sort(list_distinct(regexp_extract_all(lower(nfc_normalize(text)), '[\\pL\\p{{Nd}}]+'))) AS words FROM cleaned
+), printed AS (
+  SELECT origin, date, words, count(*) AS n FROM lines GROUP BY ALL
+), told AS (
+  SELECT a.origin, a.date, a.words, a.n, bool_or(b.date < a.date) AS after, bool_or(b.date > a.date) AS before, bool_or(b.date = a.date) AS same
+  FROM printed a LEFT JOIN printed b ON b.date BETWEEN a.date - 2 AND a.date + 2 AND a.origin <> b.origin AND len(a.words) > 0
+   AND 17 * len(list_intersect(a.words, b.words)) >= 7 * (len(a.words) + len(b.words))
+  GROUP BY ALL
+)
+SELECT origin, CAST(sum(n) AS BIGINT) AS n_lines, CAST(coalesce(sum(n) FILTER (before AND NOT after), 0) AS BIGINT) AS led,
+       CAST(coalesce(sum(n) FILTER (after), 0) AS BIGINT) AS followed,
+       CAST(coalesce(sum(n) FILTER (same AND NOT before AND NOT after), 0) AS BIGINT) AS same_day,
+       CAST(coalesce(sum(n) FILTER (same IS NULL), 0) AS BIGINT) AS alone
+FROM told GROUP BY origin"""

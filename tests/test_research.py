@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketmood.operators import causality, model_evaluation, sentiment, walk_forward
+from marketmood.operators import causality, model_evaluation, sentiment, stories, walk_forward
 from marketmood.plans import inputs, research, research_sql
 from marketmood.plans.pages import archive_headline_corpus
 from marketmood.sources.quote_files import MissingColumn, read_quote_files
@@ -17,7 +17,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
 
-@pytest.mark.parametrize("name", ["walk_forward_backtest", "sentiment_drivers", "news_event_study"])
+@pytest.mark.parametrize("name", ["walk_forward_backtest", "sentiment_drivers", "news_event_study", "story_leaders"])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_jobs_match_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
@@ -216,3 +216,22 @@ def test_quote_files_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "quotes" / "symbol=AAA" / "3.csv").write_text("Date,Change\n1,2\n")
     with pytest.raises(MissingColumn, match="Change %"):
         read_quote_files(spark, str(tmp_path / "quotes"))
+
+
+# --- stories told by several outlets: lines are made up for the test -----------------------------
+
+def test_story_leaders(spark):
+    story = "uno dos tres cuatro cinco seis siete"
+    rows = [
+        ("a", 1, story), ("a", 1, story), ("b", 2, "siete SEIS cinco cuatro tres dos uno dos"),  # same words: b follows a
+        ("c", 4, "uno dos tres cuatro cinco seis siete ocho nueve diez"),  # 7 of 10 words: follows b, too late for a
+        ("d", 4, "uno dos tres cuatro cinco seis once doce trece"),  # 6 of 10 words of a's and b's story
+        ("e", 9, "hoy cierra la bolsa"), ("f", 9, "la bolsa cierra hoy"), ("e", 9, "hoy cierra la bolsa"), ("g", 20, "!?"), ("h", 20, "!?"), ("a", 12, story), ("a", 13, story),
+    ]
+    lines = spark.createDataFrame([(o, f"{o}/{d}", d, t) for o, d, t in rows], "origin string, path string, day int, text string").selectExpr(
+        "origin", "date_add(date'2020-01-01', day) AS date", "path", "timestamp'2020-02-01' AS captured_at", "text")
+    got = {r.origin: tuple(r)[1:] for r in stories.story_leaders(stories.worded_lines(lines), lines).collect()}
+    assert got == {
+        "a": (4, 2, 0, 0, 2), "b": (1, 0, 1, 0, 0), "c": (1, 0, 1, 0, 0), "d": (1, 0, 0, 0, 1), "e": (2, 0, 0, 2, 0), "f": (1, 0, 0, 1, 0),
+        "g": (1, 0, 0, 0, 1), "h": (1, 0, 0, 0, 1)}
+    assert stories.story_leaders(stories.worded_lines(lines.limit(0)), lines).collect() == []
