@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.llm.license_texts import LICENSE_TEXTS
+from marketmood.llm.license_texts import LICENSE_PASSAGES, LICENSE_TEXTS
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.75
@@ -65,8 +65,10 @@ def window_values(h: Column, window: int, step: int) -> Column:
     return F.concat(both(h), _bound(F.transform(h, lambda x: x.bitwiseXOR(F.lit(SECOND_ORDER))), both))
 
 
-def license_templates(spark: SparkSession, texts=LICENSE_TEXTS) -> DataFrame:
-    return spark.createDataFrame(list(texts), "license string, text string")
+def license_templates(spark: SparkSession, texts=LICENSE_TEXTS, passages=LICENSE_PASSAGES) -> DataFrame:
+    """Notices, and passages by which whole licence texts are known, with what those texts say of other licences."""
+    rows = [(name, text, []) for name, text in texts] + [(name, text, list(mentions)) for name, text, mentions in passages]
+    return spark.createDataFrame(rows, "license string, text string, mentions array<string>")
 
 
 def scan_licenses(
@@ -77,7 +79,8 @@ def scan_licenses(
 
     ``templates`` has ``license`` and ``text``, and may have several texts a licence; the best
     one counts. If all that was found of a licence is also part of another one's text, of which more was
-    found, only the other is returned: versions of a licence share most of their words. ``containment`` is the share of the template's ``shingles`` that the document holds.
+    found, only the other is returned: versions of a licence share most of their words. An optional column ``mentions`` lists passages that
+    belong to a template's text without being needed for a match, such as the names of other licences. ``containment`` is the share of the template's ``shingles`` that the document holds.
     Case, punctuation and line breaks don't matter. Null and empty texts hold nothing;
     templates of fewer than five words must be there word for word, and those without any are refused. Rows that repeat an id are scanned each.
     """
@@ -88,11 +91,18 @@ def scan_licenses(
     windows = F.transform(F.sequence(F.lit(0), F.size(whole) - WINDOW, F.lit(STEP)), lambda i: window_values(F.slice(whole, i + 1, WINDOW), WINDOW, WINDOW))
     probes = F.when(F.size("h") < WINDOW, F.col("h")).otherwise(F.flatten(windows))
     n = F.size("words")
-    hashes = F.when(n >= SHINGLE_WORDS, shingles(F.col("text"))).when(n > 0, F.array(F.xxhash64(*[F.get("words", F.lit(k)) for k in range(SHINGLE_WORDS - 1)])))
+
+    def hashes(words: Column) -> Column:
+        whole = F.array(F.xxhash64(*[F.get(words, F.lit(k)) for k in range(SHINGLE_WORDS - 1)]))
+        few = F.when(F.size(words) > 0, whole).otherwise(F.array().cast("array<long>"))
+        return F.when(F.size(words) >= SHINGLE_WORDS, _hashes(words, _starts(F.size(words) - SHINGLE_WORDS + 1), SHINGLE_WORDS)).otherwise(few)
+
+    mentions = F.coalesce("mentions", F.array().cast("array<string>")) if "mentions" in templates.columns else F.array().cast("array<string>")
     known = templates.withColumn("words", _words(F.col("text"))).select(
-        "license", F.coalesce(hashes, F.array().cast("array<long>")).alias("h"), F.when(n < SHINGLE_WORDS, F.col("words")).alias("brief")
+        "license", hashes(F.col("words")).alias("h"), F.when(n < SHINGLE_WORDS, F.col("words")).alias("brief"),
+        F.flatten(F.transform(mentions, lambda m: hashes(_words(m)))).alias("mentioned")
     ).select(
-        "license", F.array_distinct("h").alias("set"), F.array_distinct(probes).alias("probes"), (F.size("h") < WINDOW).alias("short"), "brief").limit(MAX_TEMPLATES + 1).collect()
+        "license", F.array_distinct("h").alias("set"), "mentioned", F.array_distinct(probes).alias("probes"), (F.size("h") < WINDOW).alias("short"), "brief").limit(MAX_TEMPLATES + 1).collect()
     if len(known) > MAX_TEMPLATES:
         raise ValueError(f"more than {MAX_TEMPLATES} templates; scan for them in several runs")
     if any(not t["set"] for t in known):
@@ -105,13 +115,14 @@ def scan_licenses(
     texts = [v for t in known if not t["short"] for v in t["probes"]]
     longs = lambda values: F.array(*[F.lit(v) for v in values]).cast("array<long>")
     table = F.array(*[F.struct(
-        F.lit(t["license"]).alias("license"), longs(t["set"]).alias("set"), longs(t["probes"]).alias("probes")) for t in known])
+        F.lit(t["license"]).alias("license"), longs(t["set"]).alias("set"), longs(t["probes"]).alias("probes"),
+        longs(t["mentioned"]).alias("mentioned")) for t in known])
 
     def verified(h: Column, hits: Column) -> Column:
         candidates = F.filter(table, lambda t: F.arrays_overlap(t["probes"], hits))
         shares = F.transform(candidates, lambda t: F.struct(
             t["license"].alias("license"), (F.size(F.array_intersect(t["set"], h)) / F.size(t["set"])).alias("containment"),
-            F.size(t["set"]).alias("shingles"), F.array_intersect(t["set"], h).alias("held")))
+            F.size(t["set"]).alias("shingles"), F.array_intersect(F.concat(t["set"], t["mentioned"]), h).alias("held")))
         return F.filter(shares, lambda t: t["containment"] >= min_containment)
 
     def brief_hits(w: Column) -> Column:

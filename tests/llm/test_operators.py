@@ -16,6 +16,7 @@ from marketmood.llm import (
     backoff_model, exact_dedup, jaccard_join, license_scan, main_text, pieces, source_mix, token_blocks, toxicity, url_filter,
     vector_search,
 )
+from marketmood.llm.license_texts import LICENSE_PASSAGES
 
 DOCS = "doc_id long, text string, source string, fixed int"  # ``fixed`` clashes with an inner name
 
@@ -273,6 +274,33 @@ def test_license_notices_of_a_few_words(spark):
         license_scan.scan_licenses(docs, own.selectExpr("license", "'...' AS text"))
 
 
+def test_passages_of_whole_license_texts(spark):
+    """A licence named in another's text is no match of its own, but a notice of its own beside that text is."""
+    passages = {name: (text, " x ".join(mentions)) for name, text, mentions in LICENSE_PASSAGES}
+    docs = [(name, f"{text} x {mentions}") for name, (text, mentions) in passages.items()]
+    docs += [("GPL-3.0 MIT", " ".join(passages["GPL-3.0"]) + " Released under the MIT License."), ("", passages["MPL-2.0"][0][:100])]
+    got = license_scan.scan_licenses(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    expected = [(name, name) for name in passages] + [("GPL-3.0 MIT", "GPL-3.0"), ("GPL-3.0 MIT", "MIT")]
+    assert sorted((r.doc_id, r.license) for r in got) == sorted(expected)
+
+
+def test_containment_matches_brute_force(spark):
+    """Templates without shared words, so that none explains another: what is found is what holds enough of their shingles."""
+    rng = random.Random(5)
+    words = lambda name, n: [f"{name}{rng.randrange(40)}" for _ in range(n)]
+    known = {name: words(name, n) for name, n in (("a", 5), ("b", 20), ("c", 60), ("d", 150))}
+    docs = []
+    for i in range(60):
+        name = rng.choice("abcd")
+        cut = rng.randrange(len(known[name]) // 2 + 1)
+        docs.append((i, words("z", rng.randrange(50)) + known[name][cut:] + words("z", rng.randrange(50))))
+    grams = lambda w: {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+    expected = sorted((i, name) for i, doc in docs for name, w in known.items() if len(grams(w) & grams(doc)) >= 0.75 * len(grams(w)))
+    table = lambda rows, schema: spark.createDataFrame([(key, " ".join(w)) for key, w in rows], schema)
+    got = license_scan.scan_licenses(table(docs, "doc_id int, text string"), table(known.items(), "license string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == expected and 20 < len(expected) < 60
+
+
 def test_licenses_that_share_words(spark):
     gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the "
            "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
