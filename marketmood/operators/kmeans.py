@@ -137,9 +137,7 @@ def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED,
           max_passes: int = MAX_PASSES) -> dict[int, list[tuple[int, float, float, int]]]:
     """Fixed-point centres and sizes for each ``k`` (numbered by seeding order).
 
-    The points are checkpointed to the shared folder first, so every pass scans that copy
-    instead of recomputing the panel, and a lost executor only re-reads it."""
-    points = _spread_and_checkpoint(points)
+    ``points`` are read in every pass; see ``_spread_and_checkpoint``."""
     seeds = plus_plus(points, max(ks, default=0), seed)
     # Clusters are numbered by their centres before every pass, so that a point as near to two
     # centres goes to the lower number, not to the one seeded first.
@@ -171,8 +169,7 @@ def lloyd(points: DataFrame, ks: Sequence[int], seed: int = SEED,
 
 def centres(points: DataFrame, ks: Sequence[int] = range(2, 6), seed: int = SEED) -> DataFrame:
     """``(k, cluster, weight, change, size)``: a k-means fixed point for each ``k``."""
-    pts = points.select("weight", "change")
-    found = lloyd(pts, ks, seed)
+    found = lloyd(_spread_and_checkpoint(points), ks, seed)
     rows = []
     for k in sorted(found):
         ranked = sorted(found[k], key=lambda r: (r[1], r[2]))
