@@ -50,6 +50,14 @@ def figures(scored):
     return len(scored), sum((s >= 0.5) == (label == 1) for s, label in scored) / len(scored), sum(pairs) / len(pairs)
 
 
+def test_texts_and_words_are_not_broadcast(spark):
+    labelled = spark.createDataFrame(LABELLED, "annotator string, text string, label int").where("label is not null")
+    rows = labelled.groupBy("annotator", "text").agg(F.count_if(F.col("label") == 1).alias("n1"), F.count_if(F.col("label") == 0).alias("n0"))
+    plan = model_evaluation.held_out_scores(rows)._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan)
+    assert joins and not [keys for keys in joins if "text" in keys or "token" in keys]
+
+
 def test_models_are_judged_on_unseen_headlines(spark):
     rows = [r for r in LABELLED if r[2] is not None]
     score = lambda model, text: round(1 / (1 + math.exp(-(model[1] + sum(model[0].get(t, 0) for t in text.lower().replace("!", "").split())))), 9)
