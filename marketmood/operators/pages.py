@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketmood.functions.text import visible_lines
+from marketmood.functions.text import decoded_lines, without_markup
 from marketmood.operators.html_tree import archive_headlines
 from marketmood.operators.numbering import number_within_groups
 from marketmood.operators.sizing import broadcast_if_small
@@ -27,10 +27,11 @@ def usable(pages: DataFrame) -> DataFrame:
 def page_text(pages: DataFrame) -> DataFrame:
     """``(page_id, pos, text)``: the visible lines of every usable page, ``pos`` from 1.
 
-    Narrow: each page is handled inside its task by built-in regular expressions; only text
-    holding an entity passes through the Arrow-batched decoder."""
-    return usable(pages).select(
-        "page_id", F.posexplode(visible_lines("html")).alias("pos0", "text")
+    Narrow: each page is handled inside its task by built-in regular expressions; only its
+    entities pass through the Arrow-batched decoder."""
+    plain = usable(pages).select("page_id", without_markup("html").alias("plain"))
+    return plain.select(
+        "page_id", F.posexplode(decoded_lines("plain")).alias("pos0", "text")
     ).select("page_id", (F.col("pos0") + 1).cast("int").alias("pos"), "text")
 
 

@@ -5,6 +5,7 @@ import html
 import re
 from html.parser import HTMLParser
 
+from marketmood.functions.text import unescape_entities
 from marketmood.operators import pages
 from marketmood.operators.html_tree import archive_headlines
 from marketmood.plans import pages as page_jobs
@@ -126,3 +127,13 @@ def test_manifest_counts_days_and_editions(spark, sf_dir):
     m = pages.archive_manifest(archive, ["x"], "2020-01-01", "2020-05-01")
     assert m.count() == 366
     assert pages.archive_manifest(archive, ["x"], "2020-05-02", "2020-05-01").count() == 0
+
+
+def test_only_character_references_leave_the_jvm(spark):
+    # Made-up text for the test: odd, unfinished and nested references.
+    texts = ["a&amp;b &lt", "&&nbsp;&#160;x", "&notit;&#x41&#10;", "&amp;lt; & ; &#;", "&" + "a" * 40, "sin nada", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    decoded = df.select("i", unescape_entities("text").alias("text"))
+    blank = lambda t: t.replace("&nbsp;", " ").replace("&#160;", " ")
+    assert [r.text for r in decoded.orderBy("i").collect()] == [None if t is None else html.unescape(blank(t)) for t in texts]
+    assert re.search(r"_unescape_batch\(.*regexp_extract_all", decoded._jdf.queryExecution().optimizedPlan().toString())
