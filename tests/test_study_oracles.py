@@ -1,5 +1,7 @@
 """Panel-level jobs against their reference SQL, on the sf0.01 tables and on the odd copy."""
 
+import re
+
 import pytest
 
 from marketmood.plans import study, study_sql
@@ -78,3 +80,9 @@ def test_line_fit_r2_is_squared_correlation(spark, sf_dir):
     r = study.same_day_correlation(spark, sf_dir).first().r
     fit = study.linear_fit(spark, sf_dir).first()
     assert fit.r2 == pytest.approx(r * r)
+
+
+def test_scores_are_paired_with_instruments_after_the_shuffle(spark, sf_dir):
+    plan = study.align_panel(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    keys = re.search(r"(?:Merge|Hash)Join \[([^\]]*)\]", plan).group(1)
+    assert keys.startswith("date") and "symbol" not in keys
