@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """Parquet files under ``path`` as a stream, in arrival order and at most ``files_per_batch`` at a time."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store the rows of a batch; the folder counts only once Spark has marked it as complete."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmood.operators.corpus import captured_lines, clean_lines
 from marketmood.operators.sentiment import LexiconModel, score_lines
-from marketmood.streaming.common import latest_version, read_batches, write_batch
+from marketmood.streaming.common import latest_version, read_batches, read_files, write_batch
 
 STATE_SCHEMA = "path string, captured_at timestamp_ntz, origin string, date date, s double, n bigint"
 DAILY_SCHEMA = "origin string, date date, weight double, n_lines bigint"
@@ -47,14 +47,11 @@ def _update(out_dir: str, model: LexiconModel, low: float):
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, model: LexiconModel, low: float = 0.1,
-          files_per_batch: int = 1) -> StreamingQuery:
+          files_per_batch: int | None = 1) -> StreamingQuery:
     """Start the stream over Parquet files of line rows in ``source_dir`` (processed in
-    arrival order); progress lives in ``<out_dir>/checkpoint``."""
-    stream = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    arrival order); progress lives in ``<out_dir>/checkpoint``. Without ``files_per_batch``, all
+    files that have arrived make one batch."""
+    stream = read_files(spark, source_dir, LINE_SCHEMA, files_per_batch)
     return (
         stream.writeStream.foreachBatch(_update(out_dir, model, low))
         .option("checkpointLocation", f"{out_dir}/checkpoint")

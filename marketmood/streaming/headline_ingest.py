@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmood.operators import pages
-from marketmood.streaming.common import latest_version, read_batches, write_batch
+from marketmood.streaming.common import latest_version, read_batches, read_files, write_batch
 
 PAGE_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, status int, html string"
 STATE_SCHEMA = (
@@ -55,10 +55,10 @@ def _update(out_dir: str, editions):
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, editions=pages.EDITIONS,
-          files_per_batch: int = 1) -> StreamingQuery:
+          files_per_batch: int | None = 1) -> StreamingQuery:
     """Start the stream over Parquet files of archive fetches in ``source_dir``; progress lives
-    in ``<out_dir>/checkpoint``."""
-    stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    in ``<out_dir>/checkpoint``. Without ``files_per_batch``, all files that have arrived make one batch."""
+    stream = read_files(spark, source_dir, PAGE_SCHEMA, files_per_batch)
     return (
         stream.writeStream.foreachBatch(_update(out_dir, editions))
         .option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -71,3 +71,13 @@ def test_headlines(spark, tmp_path, monkeypatch, stop_at):
     assert [r.text for r in headline_ingest.read_corpus(spark, out).orderBy("date", "pos").collect()] == ["A", "B", "E", "C", "D"]
     headline_ingest.start(spark, source, out).awaitTermination()
     assert [r.text for r in headline_ingest.read_corpus(spark, out).orderBy("date", "pos").collect()] == ["F", "B", "E"]
+
+
+def test_files_that_have_arrived_make_one_batch(spark, tmp_path):
+    source, out = str(tmp_path / "lines"), tmp_path / "out"
+    model = LexiconModel(spark.createDataFrame([(0.0,)], "bias double"), spark.createDataFrame([("sube", 3.0)], "token string, weight double"))
+    for day in (1, 2, 3):
+        land(spark, source, [(day, f"a/2020010{day}.txt", 1, "sube" + LONG, AT(day))], daily_sentiment.LINE_SCHEMA)
+    daily_sentiment.start(spark, source, str(out), model, files_per_batch=None).awaitTermination()
+    assert len(list((out / "state").glob("batch=*"))) == 1
+    assert daily_sentiment.read_daily(spark, str(out)).count() == 3
