@@ -137,3 +137,14 @@ def test_only_character_references_leave_the_jvm(spark):
     blank = lambda t: t.replace("&nbsp;", " ").replace("&#160;", " ")
     assert [r.text for r in decoded.orderBy("i").collect()] == [None if t is None else html.unescape(blank(t)) for t in texts]
     assert re.search(r"_unescape_batch\(.*regexp_extract_all", decoded._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_front_page_corpus_keeps_pages_out_of_python(spark):
+    # Made-up pages for the test: two fetches of a day, of which the later one counts.
+    df = spark.createDataFrame(
+        [(1, "a", dt.datetime(2020, 1, 1, 10), 200, "<p>Uno</p>"), (2, "a", dt.datetime(2020, 1, 1, 11), 200, "<p>Dos &amp; tres</p>")],
+        "page_id long, origin string, fetched_at timestamp, status int, html string",
+    )
+    lines = pages.front_page_corpus(df)
+    assert [(r.origin, r.pos, r.text) for r in lines.collect()] == [("a", 1, "Dos & tres")]
+    assert re.search(r"_unescape_batch\(.*regexp_extract_all", lines._jdf.queryExecution().optimizedPlan().toString())
