@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketmood.operators import causality, model_evaluation, sentiment, stories, walk_forward
+from marketmood.operators import causality, model_evaluation, sentiment, stories, walk_forward, word_trends
 from marketmood.plans import inputs, research, research_sql
 from marketmood.plans.pages import archive_headline_corpus
 from marketmood.sources.quote_files import MissingColumn, read_quote_files
@@ -243,3 +243,15 @@ def test_story_leaders(spark):
         "a": (4, 2, 0, 0, 2), "b": (1, 0, 1, 0, 0), "c": (1, 0, 1, 0, 0), "d": (1, 0, 0, 0, 1), "e": (2, 0, 0, 2, 0), "f": (1, 0, 0, 1, 0),
         "g": (1, 0, 0, 0, 1), "h": (1, 0, 0, 0, 1)}
     assert stories.story_leaders(stories.worded_lines(lines.limit(0)), lines).collect() == []
+
+
+def test_similar_stories_leave_the_comparison_once_a_day(spark):
+    """Made-up lines: 40 wordings, each similar to all others; what goes on is a row per wording and day, not one per pair."""
+    common = " ".join(f"palabra{i}" for i in range(20))
+    lines = spark.createDataFrame([(f"o{i % 4}", f"o{i % 4}/{i % 2}", i % 2, f"{common} propia{i}") for i in range(40)], "origin string, path string, day int, text string").selectExpr(
+        "origin", "date_add(date'2020-01-01', day) AS date", "path", "timestamp'2020-02-01' AS captured_at", "text")
+    worded = stories.worded_lines(lines)
+    printed = worded.select("wording", "date", F.xxhash64("origin").alias("first"), F.xxhash64("origin").alias("last"), "words")
+    assert stories.similar_prints(stories.ranked_words(printed)).count() == 40
+    assert {tuple(r) for r in stories.story_leaders(worded, lines).collect()} == {
+        ("o0", 10, 10, 0, 0, 0), ("o2", 10, 10, 0, 0, 0), ("o1", 10, 0, 10, 0, 0), ("o3", 10, 0, 10, 0, 0)}
