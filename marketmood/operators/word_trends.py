@@ -10,8 +10,6 @@ from marketmood.operators.corpus import latest_captures
 from marketmood.operators.sentiment import BROADCAST_MAX_TOKENS, LexiconModel, logistic
 from marketmood.operators.sizing import broadcast_if_small
 
-FILE = ["path", "captured_at"]
-
 
 def month_of(date) -> Column:
     return F.trunc(date, "month")
@@ -22,19 +20,23 @@ def sentiment_drivers(lines: DataFrame, raw: DataFrame, model: LexiconModel, mos
     month before, if both months have lines.
 
     ``lines`` are captured lines of the stored rows ``raw``. A word contributes its weight times the change in how often it
-    occurs per line; every occurrence counts. Words are counted by file first, so that replaced captures are dropped without moving text."""
-    month = month_of("date").alias("month")
-    n_lines = latest_captures(lines.groupBy("origin", month, *FILE).agg(F.count("*").alias("n")), raw).groupBy("origin", "month").agg(F.sum("n").alias("n_lines"))
-    words = lines.select("origin", month, *FILE, F.explode(tokens("text")).alias("token")).join(broadcast_if_small(model.weights), "token")
-    counts = latest_captures(words.groupBy("origin", "month", "token", "weight", *FILE).agg(F.count("*").alias("n")), raw)
-    rates = counts.groupBy("origin", "month", "token", "weight").agg(F.sum("n").alias("n")).join(n_lines, ["origin", "month"]).withColumn("rate", F.col("n") / F.col("n_lines"))
+    occurs per line; every occurrence counts. Replaced captures are dropped first, as texts take less room than their words. Lines are
+    counted along with their words, as an empty one each, so texts are read and moved once."""
+    words = F.concat(F.array(F.lit("")), F.coalesce(tokens("text"), F.array().cast("array<string>")))
+    kept = latest_captures(lines.select("origin", month_of("date").alias("month"), "path", "captured_at", "text"), raw)
+    found = kept.select("origin", "month", F.explode(words).alias("token"))
+    weighted = found.join(broadcast_if_small(model.weights), "token", "left").where("weight is not null or token = ''")
+    monthly = weighted.groupBy("origin", "month", "token", "weight").agg(F.count("*").alias("n"))
+    n_lines = F.max(F.when(F.col("token") == "", F.col("n"))).over(Window.partitionBy("origin", "month"))
     # A month's rates count for it, and against the month after it.
-    after = lambda df: df.withColumn("month", F.add_months("month", 1))
-    compared = n_lines.select("origin", "month").join(after(n_lines.select("origin", "month")), ["origin", "month"])
-    moves = rates.unionByName(after(rates).withColumn("rate", -F.col("rate"))).groupBy("origin", "month", "token").agg(
-        F.round(F.first("weight") * F.sum("rate"), 9).alias("contribution")).where("contribution <> 0").join(compared, ["origin", "month"])
+    rate = F.col("n") / n_lines
+    both = F.array(F.struct("month", F.col("rate")), F.struct(F.add_months("month", 1).alias("month"), (-F.col("rate")).alias("rate")))
+    moves = monthly.withColumn("rate", rate).select("origin", "token", "weight", F.explode(both).alias("of")).groupBy("origin", "of.month", "token").agg(
+        F.round(F.first("weight") * F.sum("of.rate"), 9).alias("contribution"), F.count("*").alias("months"))
+    compared = F.max((F.col("token") == "") & (F.col("months") == 2)).over(Window.partitionBy("origin", "month"))
     order = Window.partitionBy("origin", "month").orderBy(F.desc(F.abs("contribution")), "token")
-    return moves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("origin", "month", "rank", "token", "contribution")
+    ranked = moves.withColumn("compared", compared).where("compared and contribution <> 0").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= most).select("origin", "month", "rank", "token", "contribution")
 
 
 def next_trading_days(lines: DataFrame, returns: DataFrame) -> DataFrame:

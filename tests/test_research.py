@@ -255,3 +255,8 @@ def test_similar_stories_leave_the_comparison_once_a_day(spark):
     assert stories.similar_prints(stories.ranked_words(printed)).count() == 40
     assert {tuple(r) for r in stories.story_leaders(worded, lines).collect()} == {
         ("o0", 10, 10, 0, 0, 0), ("o2", 10, 10, 0, 0, 0), ("o1", 10, 0, 10, 0, 0), ("o3", 10, 0, 10, 0, 0)}
+
+
+def test_sentiment_drivers_cut_texts_into_words_once(spark, sf_dir):
+    plan = research.sentiment_drivers(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"ArrowEvalPython.*", plan))) == 1 and plan.count("Generate explode(concat(") == 1
