@@ -54,16 +54,21 @@ def next_trading_days(lines: DataFrame, returns: DataFrame) -> DataFrame:
         F.when(change > 0, 1).when(change < 0, 0).alias("up"))
 
 
-def market_trained_scores(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def taught_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``(line, trading_day, month, change, up, words)``: the words of each of ``lines`` (``line, date, text``) with the trading day after it.
+
+    ``calendar`` comes from ``next_trading_days``; lines without such a day are dropped."""
+    return lines.join(broadcast_if_small(calendar), "date").select("line", "trading_day", "month", "change", "up", tokens("text").alias("words"))
+
+
+def market_trained_scores(known: DataFrame) -> DataFrame:
     """``(date, n_lines, score, change, hit)`` per trading day: how a model learned from the market judged the day's news.
 
-    ``lines`` has ``line, date, text``, ``calendar`` comes from ``next_trading_days``. For every month a model is learned from the news of all
+    ``known`` comes from ``taught_lines`` and is read several times. For every month a model is learned from the news of all
     trading days before it: word counts are summed by month, and running sums give all models at once. A month is left out
     while only rises or only falls came before it. ``hit`` is null on days without change."""
-    known = lines.join(broadcast_if_small(calendar), "date").select("line", "trading_day", "month", "change", "up", "text")
-    words = known.select("line", "month", "up", F.explode(tokens("text")).alias("token"))
     ups = lambda: [F.count_if(F.col("up") == 1).alias("n1"), F.count_if(F.col("up") == 0).alias("n0")]
-    counts = words.groupBy("token", "month").agg(*ups())
+    counts = known.select("month", "up", F.explode("words").alias("token")).groupBy("token", "month").agg(*ups())
     rows = known.groupBy("month").agg(*ups())
     earlier = Window.partitionBy("token").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("token", "month", "n1", "n0", F.sum("n1").over(earlier).alias("b1"), F.sum("n0").over(earlier).alias("b0")).fillna(0)
@@ -75,8 +80,11 @@ def market_trained_scores(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     ).where("n1 > 0 and n0 > 0").withColumn("bias", F.log(F.col("n1") / F.col("n0")))
     weight = F.log((F.col("b1") + 1) / (F.col("tokens1") + F.col("new"))) - F.log((F.col("b0") + 1) / (F.col("tokens0") + F.col("new")))
     weights = before.drop("n1", "n0").where("b1 + b0 > 0").join(F.broadcast(models), "month").select("token", "month", weight.alias("weight"))
-    sums = words.join(broadcast_if_small(weights, BROADCAST_MAX_TOKENS), ["token", "month"]).groupBy("line").agg(F.sum("weight").alias("z"))
-    scored = known.drop("text").join(F.broadcast(models.select("month", "bias")), "month").join(sums, "line", "left")
+    # Lines keep their day and bias while their words are weighed, so they needn't be joined again.
+    judged = known.join(F.broadcast(models.select("month", "bias")), "month")
+    line = ["line", "trading_day", "change", "bias"]
+    words = judged.select(*line, "month", F.explode_outer("words").alias("token"))
+    scored = words.join(broadcast_if_small(weights, BROADCAST_MAX_TOKENS), ["token", "month"], "left").groupBy(*line).agg(F.sum("weight").alias("z"))
     score = F.round(F.avg(logistic(F.col("bias") + F.coalesce("z", F.lit(0.0)))), 9)
     daily = scored.groupBy(F.col("trading_day").alias("date"), "change").agg(F.count("*").alias("n_lines"), score.alias("score"))
     hit = F.when(F.col("change") != 0, (F.col("score") >= 0.5) == (F.col("change") > 0))

@@ -260,3 +260,11 @@ def test_similar_stories_leave_the_comparison_once_a_day(spark):
 def test_sentiment_drivers_cut_texts_into_words_once(spark, sf_dir):
     plan = research.sentiment_drivers(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert len(set(re.findall(r"ArrowEvalPython.*", plan))) == 1 and plan.count("Generate explode(concat(") == 1
+
+
+def test_market_models_read_texts_once(spark, sf_dir, tmp_path):
+    """Words are stored before the models are learned, so no text is cut again."""
+    research.market_trained_sentiment(spark, sf_dir, out_dir=str(tmp_path))
+    folder, = (tmp_path / "words").iterdir()
+    plan = word_trends.market_trained_scores(spark.read.parquet(str(folder)))._jdf.queryExecution().executedPlan().toString()
+    assert "_nfc_batch" not in plan and "regexp_extract_all" not in plan
