@@ -9,6 +9,7 @@ from marketmood.functions.text import unescape_entities
 from marketmood.operators import pages
 from marketmood.operators.html_tree import archive_headlines
 from marketmood.plans import pages as page_jobs
+from marketmood.sources.corpus_store import read_stored_corpus, write_corpus
 from marketmood.sources.tables import read_table
 
 
@@ -148,3 +149,17 @@ def test_front_page_corpus_keeps_pages_out_of_python(spark):
     lines = pages.front_page_corpus(df)
     assert [(r.origin, r.pos, r.text) for r in lines.collect()] == [("a", 1, "Dos & tres")]
     assert re.search(r"_unescape_batch\(.*regexp_extract_all", lines._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_days_of_all_outlets_are_listed_together(spark, tmp_path):
+    # A made-up corpus for the test.
+    lines = spark.range(120).selectExpr("concat('o', id % 3) AS origin", "date_add(date'2020-01-01', int(id / 3)) AS date", "1 AS pos", "'a' AS text")
+    write_corpus(lines, str(tmp_path / "corpus"))
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    stored = read_stored_corpus(spark, str(tmp_path / "corpus"))
+    jobs = context.statusTracker().getJobIdsForGroup("listing")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1 and sorted(stored.collect()) == sorted(lines.collect())
+    write_corpus(lines.limit(0), str(tmp_path / "empty"))
+    assert read_stored_corpus(spark, str(tmp_path / "empty")).collect() == []
