@@ -151,6 +151,14 @@ def test_front_page_corpus_keeps_pages_out_of_python(spark):
     assert re.search(r"_unescape_batch\(.*regexp_extract_all", lines._jdf.queryExecution().optimizedPlan().toString())
 
 
+def test_repeated_references_reach_python_once(spark):
+    # A made-up text for the test.
+    df = spark.createDataFrame([("&amp;&eacute; " * 500,)], "text string")
+    decoded = df.select(unescape_entities("text").alias("text"))
+    assert decoded.first().text == "&\u00e9 " * 500
+    assert re.search(r"_unescape_batch\(.*array_distinct\(regexp_extract_all", decoded._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_days_of_all_outlets_are_listed_together(spark, tmp_path):
     # A made-up corpus for the test.
     lines = spark.range(120).selectExpr("concat('o', id % 3) AS origin", "date_add(date'2020-01-01', int(id / 3)) AS date", "1 AS pos", "'a' AS text")
