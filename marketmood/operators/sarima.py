@@ -79,18 +79,34 @@ class Order:
         ar, seasonal_ar = _lag_poly(theta[:p], 1, -1.0), _lag_poly(theta[p + q:p + q + sp], s, -1.0)
         ma, seasonal_ma = _lag_poly(theta[p:p + q], 1, 1.0), _lag_poly(theta[p + q + sp:], s, 1.0)
         n, start = len(w), p + s * sp
-        inverse = np.convolve(_inverse(ma, 1, n), _inverse(seasonal_ma, s, n))[:n]
-
-        def filtered(series: np.ndarray, poly: np.ndarray, lag: int = 0) -> np.ndarray:
-            """``series`` under ``poly``, ``lag`` steps later, divided by the MA side; nothing counts before ``start``."""
-            own = np.zeros(n)
-            own[lag:] = np.convolve(series, poly)[:n - lag]
-            own[:start] = 0
-            return np.convolve(own, inverse)[:n]
-
-        e = filtered(w, np.convolve(ar, seasonal_ar))
-        slopes = [-filtered(w, seasonal_ar, i) for i in range(1, p + 1)] + [-filtered(e, seasonal_ma, i) for i in range(1, q + 1)]
-        slopes += [-filtered(w, ar, i * s) for i in range(1, sp + 1)] + [-filtered(e, ma, i * s) for i in range(1, self.sq + 1)]
+        inverse = _inverse(ma, 1, n)
+        if self.sq:
+            inverse = np.convolve(inverse, _inverse(seasonal_ma, s, n))[:n] if q else _inverse(seasonal_ma, s, n)
+        divided = (lambda own: np.convolve(own, inverse)[:n]) if q or self.sq else (lambda own: own)
+
+        def lagged(series: np.ndarray, poly: np.ndarray, step: int, count: int) -> list[np.ndarray]:
+            """``series`` under ``poly``, 1 to ``count`` times ``step`` later, divided by the MA side and negated; nothing counts
+            before ``start``. Each is the one before it, a step later, and what only now comes after ``start``."""
+            if not count:
+                return []
+            own, found = -np.convolve(series, poly)[:n], []
+            for lag in range(step, step * count + 1, step):
+                part = np.zeros(n)
+                part[lag:] = own[:n - lag]
+                part[:start] = 0
+                if found:
+                    part[start + step:] = 0
+                    part = divided(part) if part.any() else part
+                    part[step:] += found[-1][:n - step]
+                else:
+                    part = divided(part)
+                found.append(part)
+            return found
+
+        own = np.convolve(w, np.convolve(ar, seasonal_ar))[:n]
+        own[:start] = 0
+        e = divided(own)
+        slopes = lagged(w, seasonal_ar, 1, p) + lagged(e, seasonal_ma, 1, q) + lagged(w, ar, s, sp) + lagged(e, ma, s, self.sq)
         return e, np.column_stack(slopes) if slopes else np.zeros((n, 0))
 
 
@@ -99,6 +115,8 @@ def invertible(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Every other MA model has a twin among these with the same autocorrelations. Without the limit, growing errors
     would make the sum of squares small for no reason in the data."""
+    if not len(x):
+        return x, np.zeros((0, 0))
     share, slope = x / np.sqrt(1 + x * x), (1 + x * x) ** -1.5
     coefs, slopes = np.zeros(0), np.zeros((0, len(x)))
     for k in range(len(x)):  # partial autocorrelations to coefficients, one lag more each time
@@ -114,8 +132,14 @@ def _inverse(poly: np.ndarray, step: int, n: int) -> np.ndarray:
     """First ``n`` terms of the series ``1 / poly``, whose lags are multiples of ``step``."""
     terms = poly[step::step].tolist()
     values = [1.0]
-    for t in range(1, -(-n // step) if terms else 1):
-        values.append(-sum(c * values[t - j] for j, c in enumerate(terms, 1) if t >= j))
+    if len(terms) in (1, 2):  # the usual orders, without a loop over the terms
+        (first, second), last, before = (*terms, 0.0)[:2], 1.0, 0.0
+        for _ in range(1, -(-n // step)):
+            last, before = -(first * last + second * before), last
+            values.append(last)
+    else:
+        for t in range(1, -(-n // step) if terms else 1):
+            values.append(-sum(c * values[t - j] for j, c in enumerate(terms, 1) if t >= j))
     out = np.zeros(n)
     out[:len(values) * step:step] = values
     return out

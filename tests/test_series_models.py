@@ -210,3 +210,11 @@ def test_kmeans_assign_ties_go_to_lower_cluster(spark):
     pts = spark.createDataFrame([(dt.date(2020, 1, 1), "o", 0.5, 0.0)], "date date, origin string, weight double, change double")
     got = kmeans.assign(pts, [(1, 1.0, 0.0), (0, 0.0, 0.0)]).first().cluster
     assert got == 0
+
+
+def test_an_evaluation_divides_each_group_of_lags_once(monkeypatch):
+    """Only the errors and the first lag of each of the four groups need a full division by the MA side."""
+    full, convolve = [], np.convolve
+    monkeypatch.setattr(np, "convolve", lambda a, b: full.append(min(np.count_nonzero(a), np.count_nonzero(b)) > 50) or convolve(a, b))
+    sarima.Order(2, 0, 2, 2, 0, 2).errors(np.random.default_rng(3).normal(size=400), np.full(8, 0.1))
+    assert sum(full) <= 6
