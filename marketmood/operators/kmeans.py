@@ -4,16 +4,17 @@ Points are panel rows with both values present (not NaN), repeats included. Star
 come from k-means++ seeding on all distinct points, whose random numbers are hashes of the points, so
 the order of the rows doesn't matter; then exact Lloyd passes
 run for every requested ``k`` at once: one distributed job per pass assigns each point to its
-nearest centre for every ``k`` (the few centres sit inside the plan as literals) and averages
-the clusters with a partial aggregate. Iteration stops at a fixed point, where every point
+nearest centre for every ``k`` and averages the clusters from the sums of all tasks. Iteration stops at a fixed point, where every point
 sits with its nearest centre (ties to the lower number) and every centre is the mean of its
 points. Clusters are numbered by ascending ``(weight, change)`` of their centre.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,26 +83,23 @@ def plus_plus(points: DataFrame, k: int, seed: int = SEED) -> list[tuple[float,
 def _pass(points: DataFrame, runs: dict[int, Centres]) -> dict[int, dict[int, tuple[float, float, int]]]:
     """One Lloyd pass for every run: cluster means and sizes keyed by ``k`` then cluster.
 
-    The centres travel as a one-row broadcast table (not as literals), so every pass runs the
-    same compiled plan; the nearest centre is the first position of the smallest distance."""
-    spark = points.sparkSession
-    table = spark.createDataFrame(
-        [([(k, [(float(w), float(c)) for _, w, c in sorted(cs)]) for k, cs in runs.items()],)],
-        "runs array<struct<k:int, cs:array<struct<w:double, c:double>>>>",
-    )
-    per_run = points.crossJoin(F.broadcast(table)).select("weight", "change", F.explode("runs").alias("r"))
-    dists = F.transform(
-        "r.cs", lambda x: (F.col("weight") - x["w"]) * (F.col("weight") - x["w"]) + (F.col("change") - x["c"]) * (F.col("change") - x["c"])
-    )
-    labelled = per_run.select(
-        "weight", "change", F.col("r.k").alias("k"),
-        (F.array_position(dists, F.array_min(dists)) - 1).cast("int").alias("cluster"),
-    )
-    stats = (
-        labelled.groupBy("k", "cluster")
-        .agg(F.avg("weight").alias("w"), F.avg("change").alias("c"), F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
+    Each task adds up its own points in NumPy and returns one row per cluster; the nearest centre is the first position
+    of the smallest distance."""
+    found = {k: np.array([(w, c) for _, w, c in sorted(cs)], dtype=float) for k, cs in runs.items()}
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {k: np.zeros((len(cs), 3)) for k, cs in found.items()}
+        for batch in batches:
+            w, c = batch["weight"].to_numpy(), batch["change"].to_numpy()
+            for k, cs in found.items():
+                near = ((w - cs[:, :1]) ** 2 + (c - cs[:, 1:]) ** 2).argmin(axis=0)
+                totals[k] += np.column_stack([np.bincount(near, by, len(cs)) for by in (w, c, None)])
+        rows = [(k, i, *row) for k, total in totals.items() for i, row in enumerate(total.tolist()) if row[2]]
+        yield pd.DataFrame(rows, columns=["k", "cluster", "w", "c", "n"])
+
+    per_task = points.select("weight", "change").mapInPandas(sums, "k int, cluster int, w double, c double, n double")
+    stats = per_task.groupBy("k", "cluster").agg(
+        (F.sum("w") / F.sum("n")).alias("w"), (F.sum("c") / F.sum("n")).alias("c"), F.sum("n").alias("n")).collect()
     ids = {k: [cid for cid, _, _ in sorted(cs)] for k, cs in runs.items()}
     out: dict[int, dict[int, tuple[float, float, int]]] = {k: {} for k in runs}
     for r in stats:

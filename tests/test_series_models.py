@@ -212,6 +212,14 @@ def test_kmeans_assign_ties_go_to_lower_cluster(spark):
     assert got == 0
 
 
+def test_kmeans_passes_return_sums_of_tasks(spark):
+    """However many points and clusters there are, a pass gives on a row per task and cluster."""
+    pts = spark.range(0, 4000, 1, 4).selectExpr("double(id % 10) AS weight", "double(id % 7) AS change")
+    found = kmeans._pass(pts, {2: [(0, 2.0, 3.0), (1, 7.0, 3.0)], 1: [(0, 0.0, 0.0)]})
+    assert found[1][0] == (pytest.approx(4.5), pytest.approx(sum(i % 7 for i in range(4000)) / 4000), 4000)
+    assert [found[2][i][0] for i in (0, 1)] == [pytest.approx(2.0), pytest.approx(7.0)]
+
+
 def test_an_evaluation_divides_each_group_of_lags_once(monkeypatch):
     """Only the errors and the first lag of each of the four groups need a full division by the MA side."""
     full, convolve = [], np.convolve
