@@ -3,8 +3,8 @@ per series and order.
 
 The model is ``phi(B) Phi(B^s) (1-B)^d (1-B^s)^D y = theta(B) Theta(B^s) e`` with no constant.
 Each fit minimises the squared one-step errors by damped Gauss-Newton steps in NumPy, until a
-further step can't lower them noticeably; standard errors come from the approximation ``sigma^2 (J'J)^-1``. For the order search every candidate is scored on the
-same trailing observations, so their AICs are comparable (across different ``d`` or ``D`` only
+further step can't lower them noticeably; standard errors come from the approximation ``sigma^2 (J'J)^-1``. The order search fits the models of
+a task together (``fit_many``) and scores every candidate on the same trailing observations, so their AICs are comparable (across different ``d`` or ``D`` only
 as a heuristic). A fit that fails becomes a row with an ``error``.
 """
 
@@ -28,6 +28,8 @@ Z975 = NormalDist().inv_cdf(0.975)
 MAX_STEPS = 500
 # A fit is finished when its last ten steps took less than this share off the squared errors.
 TOLERANCE = 1e-7
+# Values of the series that are fitted together, and of those that are evaluated at once, which bounds the memory.
+GROUP_VALUES, BLOCK_VALUES = 1 << 20, 1 << 17
 
 
 def full_grid(max_order: int = 2) -> list[tuple[int, int, int, int, int, int]]:
@@ -114,17 +116,15 @@ def invertible(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """MA coefficients for any numbers ``x``, and their derivatives: those under which errors fade instead of growing.
 
     Every other MA model has a twin among these with the same autocorrelations. Without the limit, growing errors
-    would make the sum of squares small for no reason in the data."""
-    if not len(x):
-        return x, np.zeros((0, 0))
+    would make the sum of squares small for no reason in the data. Further axes of ``x`` hold further models."""
     share, slope = x / np.sqrt(1 + x * x), (1 + x * x) ** -1.5
-    coefs, slopes = np.zeros(0), np.zeros((0, len(x)))
+    coefs, slopes = x[:0], np.zeros((0, len(x), *x.shape[1:]))
     for k in range(len(x)):  # partial autocorrelations to coefficients, one lag more each time
-        by = np.zeros((k + 1, len(x)))
+        by = np.zeros((k + 1, *slopes.shape[1:]))
         by[:k] = slopes + share[k] * slopes[::-1]
         by[:k, k] += slope[k] * coefs[::-1]
         by[k, k] = slope[k]
-        coefs, slopes = np.r_[coefs + share[k] * coefs[::-1], share[k]], by
+        coefs, slopes = np.concatenate([coefs + share[k] * coefs[::-1], share[k:k + 1]]), by
     return coefs, slopes
 
 
@@ -195,6 +195,141 @@ def fit(y: np.ndarray, order: Order, skip: int | None = None, tolerance: float =
             "resid": full, "offset": offset, "start": offset + first}
 
 
+def _divide(series: np.ndarray, coefs: np.ndarray, step: int) -> None:
+    """Divide ``series`` (weeks first, models last), in place, by each model's ``1 + coefs[0] B^step + ...``."""
+    for t in range(step, len(series) if len(coefs) else 0, step):
+        now = series[t:t + step]
+        for lag, c in enumerate(coefs[:t // step], 1):
+            now -= c * series[t - lag * step:t - lag * step + len(now)]
+
+
+def _under(series: np.ndarray, coefs: np.ndarray, step: int) -> np.ndarray:
+    """``series`` times each model's ``1 - coefs[0] B^step - ...``."""
+    out = series.copy()
+    for lag, c in enumerate(coefs, 1):
+        out[lag * step:] -= c * series[:-lag * step]
+    return out
+
+
+def _products(w: np.ndarray, start: np.ndarray, first: np.ndarray, x: np.ndarray, sizes: np.ndarray, s: int) -> np.ndarray:
+    """For each of many models, the products of its errors and their derivatives by ``x`` with each other, summed over the scored
+    weeks: row and column 0 belong to the errors, so the first entry is the sum of squares.
+
+    ``w`` has a column per model that ends with the series' last week. Errors count from week ``start``, scores from ``first``. ``x`` has
+    a row per model and ``sizes`` its numbers of AR, seasonal AR, MA and seasonal MA terms; each kind has a quarter of the places in ``x``."""
+    most, room = sizes.max(axis=0), x.shape[1] // 4
+    ar, seasonal_ar, ma_x, seasonal_ma_x = (x.T[i * room:i * room + m] for i, m in enumerate(most))
+    (ma, by_ma), (seasonal_ma, by_seasonal_ma) = invertible(ma_x), invertible(seasonal_ma_x)
+    ends = 1 + np.cumsum(most)
+    found = np.zeros((len(w), ends[-1], len(x)))  # the errors, then their derivatives by the coefficients, negated
+
+    def put_later(series: np.ndarray, kind: int, step: int) -> None:
+        for i in range(most[kind]):
+            found[(i + 1) * step:, ends[kind] - most[kind] + i] = series[:-(i + 1) * step]
+
+    by_ar = _under(w, seasonal_ar, s)
+    found[:, 0] = _under(by_ar, ar, 1)
+    put_later(by_ar, 0, 1)
+    if most[1]:
+        put_later(_under(w, ar, 1), 1, s)
+    found[:start.max(), :ends[1]] *= (np.arange(start.max())[:, None] >= start)[:, None]
+    _divide(found[:, :ends[1]], seasonal_ma, s)
+    _divide(found[:, :ends[1]], ma, 1)
+    for kind, coefs, step in ((2, ma, 1), (3, seasonal_ma, s)):
+        if most[kind]:
+            divided = found[:, 0].copy()
+            _divide(divided, coefs, step)
+            put_later(divided, kind, step)
+    found[:first.max()] *= (np.arange(first.max())[:, None] >= first)[:, None]
+    rows = np.ascontiguousarray(found[first.min():].transpose(2, 1, 0))
+
+    turn = np.zeros((len(x), ends[-1], x.shape[1] + 1))  # from the coefficients to the places of x
+    turn[:, 0, 0] = 1
+    for kind, by in enumerate((np.eye(most[0])[..., None], np.eye(most[1])[..., None], by_ma, by_seasonal_ma)):
+        used = np.arange(most[kind]) < sizes[:, kind, None]
+        turn[:, ends[kind] - most[kind]:ends[kind], 1 + kind * room:1 + kind * room + most[kind]] = -by.transpose(2, 0, 1) * used[:, None]
+    return turn.transpose(0, 2, 1) @ (rows @ rows.transpose(0, 2, 1)) @ turn
+
+
+def _steps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Solutions of many systems of equations; not a number where one has none."""
+    try:
+        return np.linalg.solve(a, b[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        return np.concatenate([_steps(a[i:i + 1], b[i:i + 1]) for i in range(len(a))]) if len(a) > 1 else np.full_like(b, np.nan)
+
+
+def fit_many(series: Sequence[np.ndarray], orders: Sequence[Order], skip: int) -> list[tuple[float, int] | str]:
+    """``fit`` of every order to the series at the same place, as ``(aic, nobs)`` or the reason why there is none.
+
+    All fits take their steps together, so NumPy works on many models at once instead of on one short series."""
+    found: list[tuple[float, int] | str] = ["ValueError: series too short for this order"] * len(series)
+    long_enough = [i for i, (y, o) in enumerate(zip(series, orders))
+                   if skip >= o.d + o.s * o.sd and len(y) - skip >= o.k + 2]
+    # Alike ones beside each other: little is filled up to the longest series or the largest order of a group.
+    kind = lambda i: (orders[i].s, len(series[i]).bit_length())
+    for (s, _), alike in itertools.groupby(sorted(long_enough, key=kind), kind):
+        alike = sorted(alike, key=lambda i: (orders[i].q, orders[i].sq, orders[i].p, orders[i].sp))
+        group = max(1, GROUP_VALUES // max(len(series[i]) for i in alike))
+        for some in (alike[at:at + group] for at in range(0, len(alike), group)):
+            for i, result in zip(some, _fit_group([series[i] for i in some], [orders[i] for i in some], skip, s)):
+                found[i] = result
+    return found
+
+
+def _fit_group(series: list[np.ndarray], orders: list[Order], skip: int, s: int) -> Iterator[tuple[float, int] | str]:
+    length = max(map(len, series))
+    w = np.zeros((length, len(series)))
+    for i, (y, o) in enumerate(zip(series, orders)):
+        part = difference(y, o.d, o.sd, s)
+        w[length - len(part):, i] = part
+    before = length - np.array([len(y) for y in series])
+    start, first = before + [o.lost for o in orders], before + skip
+    sizes = np.array([(o.p, o.sp, o.q, o.sq) for o in orders])
+    terms = sizes.sum(axis=1)
+    x = np.zeros((len(series), 4 * max(1, sizes.max())))
+    block = max(1, BLOCK_VALUES // length)
+
+    def at(some: np.ndarray, x: np.ndarray) -> np.ndarray:
+        parts = [slice(i, i + block) for i in range(0, len(some), block)]
+        return np.concatenate([_products(w[:, some[p]], start[some[p]], first[some[p]], x[p], sizes[some[p]], s) for p in parts])
+
+    with np.errstate(all="ignore"):
+        products = at(np.arange(len(series)), x)
+        damping, raise_by = np.full(len(series), 1e-3), np.full(len(series), 2.0)
+        course = np.full((len(series), 11), np.nan)  # the last sums of squares
+        course[:, -1] = products[:, 0, 0]
+        left = np.flatnonzero(terms)
+        for _ in range(MAX_STEPS):
+            if not len(left):
+                break
+            a, g, sse = products[left, 1:, 1:], products[left, 1:, 0], products[left, 0, 0]
+            damped = damping[left, None] * (np.diagonal(a, axis1=1, axis2=2) + 1e-12)
+            step = _steps(a + damped[:, :, None] * np.eye(x.shape[1]), -g)
+            tried = at(left, x[left] + step)
+            better = tried[:, 0, 0] < sse
+            gain = (sse - tried[:, 0, 0]) / (step * (damped * step - g)).sum(axis=1)
+            good, bad = left[better], left[~better]
+            damping[good] = np.maximum(damping[good] * np.maximum(1 / 3, 1 - (2 * gain[better] - 1) ** 3), 1e-12)
+            raise_by[good] = 2.0
+            x[good] += step[better]
+            products[good] = tried[better]
+            course[good] = np.column_stack([course[good, 1:], tried[better, 0, 0]])
+            damping[bad] *= raise_by[bad]
+            raise_by[bad] *= 2
+            sse = course[left, -1]
+            left = left[~((damping[left] > 1e12) | (course[left, 0] - sse < TOLERANCE * sse))]
+    unfinished = set(left.tolist())
+    for i, sse in enumerate(course[:, -1].tolist()):
+        n = len(series[i]) - skip
+        if i in unfinished:
+            yield f"ValueError: not converged after {MAX_STEPS} steps"
+        elif not math.isfinite(sse) or sse <= 0:
+            yield "ValueError: no finite, positive residual variance"
+        else:
+            yield n * (math.log(2 * math.pi * sse / n) + 1) + 2 * (int(terms[i]) + 1), n
+
+
 SEARCH_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("grid_pos", T.IntegerType()),
@@ -214,22 +349,16 @@ def order_label(p, d, q, sp, sd, sq, s=SEASON) -> str:
 
 def _search_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            o = Order(r.p, r.d, r.q, r.sp, r.sd, r.sq, r.s)
-            row = {"series_id": r.series_id, "grid_pos": r.grid_pos, "order": order_label(r.p, r.d, r.q, r.sp, r.sd, r.sq, r.s),
-                   "p": r.p, "d": r.d, "q": r.q, "sp": r.sp, "sd": r.sd, "sq": r.sq, "s": r.s,
-                   "aic": None, "nobs": None, "error": None}
-            try:
-                res = fit(np.asarray(r.values, dtype=float), o, skip=int(r.skip))
-                row["aic"], row["nobs"] = float(res["aic"]), int(res["nobs"])
-            except Exception as exc:  # a failed fit is recorded, never fatal
-                row["error"] = f"{type(exc).__name__}: {exc}"
-            out.append(row)
-        yield pd.DataFrame(out, columns=[f.name for f in SEARCH_SCHEMA.fields]).astype(
-            {"grid_pos": "Int32", "nobs": "Int32", "p": "Int32", "d": "Int32", "q": "Int32",
-             "sp": "Int32", "sd": "Int32", "sq": "Int32", "s": "Int32"}
-        )
+        terms = ["p", "d", "q", "sp", "sd", "sq", "s"]
+        orders = [Order(*o) for o in pdf[terms].itertuples(index=False)]
+        fits = fit_many([np.asarray(v, dtype=float) for v in pdf["values"]], orders, int(pdf["skip"].iloc[0])) if len(pdf) else []
+        failed = [isinstance(f, str) for f in fits]
+        yield pdf[["series_id", "grid_pos", *terms]].assign(
+            order=[order_label(*o) for o in pdf[terms].itertuples(index=False)],
+            aic=[None if bad else f[0] for f, bad in zip(fits, failed)],
+            nobs=pd.array([None if bad else f[1] for f, bad in zip(fits, failed)], dtype="Int32"),
+            error=[f if bad else None for f, bad in zip(fits, failed)],
+        )[SEARCH_SCHEMA.names]
 
 
 def series_arrays(series: DataFrame) -> DataFrame:
