@@ -171,3 +171,14 @@ def test_days_of_all_outlets_are_listed_together(spark, tmp_path):
     assert len(jobs) == 1 and sorted(stored.collect()) == sorted(lines.collect())
     write_corpus(lines.limit(0), str(tmp_path / "empty"))
     assert read_stored_corpus(spark, str(tmp_path / "empty")).collect() == []
+
+
+def test_small_days_are_stored_by_all_cores(spark, tmp_path):
+    # A made-up corpus for the test.
+    lines = spark.range(240).selectExpr("concat('o', id % 3) AS origin", "date_add(date'2020-01-01', int(id / 6)) AS date",
+                                        "int(id / 3) % 2 + 1 AS pos", "'a' AS text")
+    write_corpus(lines, str(tmp_path / "corpus"))
+    files = [f.name for f in (tmp_path / "corpus").glob("origin=*/date=*/part-*")]
+    assert len(files) == 120  # one for each day of an outlet
+    assert len({name.split("-")[1] for name in files}) >= spark.sparkContext.defaultParallelism
+    assert sorted(read_stored_corpus(spark, str(tmp_path / "corpus")).collect()) == sorted(lines.collect())
