incremental_daily_scores: score a new store in one pass

Symptom: the first run into a new store read, dated and scored the corpus twice, once for the days up to the checkpoint and once for those after it.
Evidence: on 2,000,001 lines it read 8.0 million rows and took 88.8 CPU seconds; the two scoring stages took 57 of them. Every scored line also carried its origin and date through the shuffles.
Fix: all days are scored in one pass and then split at the checkpoint. Lines are scored without origin and date, which are read from the path once a file in the join that picks its latest capture.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1416 -> 1184 s, shuffle 1.30 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.36 GB, longest task 46 -> 49 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5398 -> 3562 s, shuffle 9.23 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.12 GB, longest task 91 -> 93 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1381 -> 1120 s, shuffle 1.30 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.36 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -94,10 +94,16 @@ def captured_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_captures(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Those ``rows`` whose ``path`` has no later capture among the stored lines ``raw``."""
+def latest_captures(rows: DataFrame, raw: DataFrame, add_day: bool = False) -> DataFrame:
+    """Those ``rows`` whose ``path`` has no later capture among the stored lines ``raw``.
+
+    With ``add_day``, ``rows`` come without origin and date and get those of their file, which are read from the path once
+    a file instead of being carried along with every line."""
     latest = raw.groupBy("path").agg(F.max("captured_at").alias("captured_at"))
-    return rows.join(latest, ["path", "captured_at"], "left_semi")
+    if not add_day:
+        return rows.join(latest, ["path", "captured_at"], "left_semi")
+    lineless = latest.select("*", *[F.lit(None).alias(c) for c in ("line_id", "line_no", "text")])
+    return rows.join(captured_lines(lineless).drop("pos", "text"), ["path", "captured_at"])
 
 
 def clean_lines(

@@ -63,7 +63,8 @@ def daily_scores(spark: SparkSession, tables_dir: str, model_id: int = inputs.DE
                  model: sentiment.LexiconModel | None = None) -> DataFrame:
     """Captured lines -> (optionally) clean -> score -> drop scores below ``low`` -> daily means.
 
-    Replaced captures are dropped after scoring, so that only scores are shuffled, never text."""
+    Replaced captures are dropped after scoring, so that only scores are shuffled, never text. Lines are scored without
+    their origin and date, which follow from the path and would only make these rows larger."""
     raw = read_table(spark, tables_dir, "news_lines")
     if lines is None:
         lines = corpus.captured_lines(raw)
@@ -71,8 +72,8 @@ def daily_scores(spark: SparkSession, tables_dir: str, model_id: int = inputs.DE
         lines = corpus.clean_lines(lines)
     if model is None:
         model = inputs.supplied_model(spark, tables_dir, model_id)
-    kept = sentiment.filter_scores(sentiment.score_lines(lines, model), low)
-    return sentiment.daily_sentiment(corpus.latest_captures(kept, raw)).select(*DAILY_COLUMNS)
+    kept = sentiment.filter_scores(sentiment.score_lines(lines.drop("origin", "date"), model), low)
+    return sentiment.daily_sentiment(corpus.latest_captures(kept, raw, add_day=True)).select(*DAILY_COLUMNS)
 
 
 def daily_sentiment_scores(spark: SparkSession, tables_dir: str, model_id: int = inputs.DEFAULT_MODEL,
@@ -127,8 +128,9 @@ def incremental_daily_scores(spark: SparkSession, tables_dir: str, checkpoint: s
                              out_dir: str | None = None) -> DataFrame:
     """Score only the days after ``checkpoint`` and add them to the stored daily scores; returns these days.
 
-    ``None`` goes on from the store's own checkpoint. A store without one is first given the days up to ``checkpoint``. Days are
-    added by partition overwrite, so a day scored again is replaced, and only then does the store's checkpoint advance."""
+    ``None`` goes on from the store's own checkpoint. A store without one is first given the days up to ``checkpoint``, scored in
+    the same pass as those after it. Days are added by partition overwrite, so a day scored again is replaced, and only then does
+    the store's checkpoint advance."""
     out = output_dir(spark, "incremental_daily_scores", out_dir)
     store_path = f"{out}/daily_scores"
     lines = corpus.captured_lines(read_table(spark, tables_dir, "news_lines"))
@@ -136,11 +138,13 @@ def incremental_daily_scores(spark: SparkSession, tables_dir: str, checkpoint: s
     stored = read_checkpoint(spark, store_path)
     checkpoint = checkpoint or stored or CHECKPOINT
     if stored is None:
-        earlier = lines.where(F.col("date") <= F.lit(checkpoint).cast("date"))
-        append_daily_scores(daily_scores(spark, tables_dir, lines=earlier, model=model), store_path)
+        scored = store(daily_scores(spark, tables_dir, lines=lines, model=model), f"{out}/all_days")
+        append_daily_scores(scored.where(F.col("date") <= F.lit(checkpoint).cast("date")), store_path)
         write_checkpoint(spark, store_path, checkpoint)
-    batch_path = f"{out}/batch"
-    batch = store(daily_scores(spark, tables_dir, lines=corpus.since_checkpoint(lines, checkpoint), model=model), batch_path)
+        later = corpus.since_checkpoint(scored, checkpoint)
+    else:
+        later = daily_scores(spark, tables_dir, lines=corpus.since_checkpoint(lines, checkpoint), model=model)
+    batch = store(later, f"{out}/batch")
     append_daily_scores(batch, store_path)
     last = batch.agg(F.max("date")).first()[0]
     write_checkpoint(spark, store_path, max(str(last or checkpoint), stored or ""))

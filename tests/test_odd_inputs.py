@@ -64,6 +64,32 @@ def test_incremental_scores_run_again(spark, sf_dir, tmp_path):
     assert again.count() == n == again.select("origin", "date").distinct().count()
 
 
+def test_a_new_store_is_scored_in_one_pass(spark, tmp_path, monkeypatch):
+    long = " y nada mas que decir hoy en la economia"
+    at = lambda hour: dt.datetime(2020, 2, 1, hour)
+    lines = [  # made-up lines
+        (1, "a/20200101.txt", 1, "sube" + long, at(1)), (1, "a/20200101.txt", 1, "sube" + long, at(1)),  # a repeated id
+        (2, "a/20200102.txt", 1, "cae" + long, at(1)), (3, "a/20200102.txt", 1, "sube" + long, at(2)),  # captured again
+        (4, "a/20200103.txt", 1, "cae" + long, at(1)), (5, "a/20200103.txt", 2, None, at(1)),
+        (6, "b/20200103.txt", 1, "corta", at(1)), (7, "b/notas.txt", 1, "sube" + long, at(1)), (8, None, 1, "sube" + long, at(1)),
+    ]
+    tables = {
+        "news_lines": (lines, "line_id long, path string, line_no int, text string, captured_at timestamp_ntz"),
+        "sentiment_models": ([(1, 0.0)], "model_id long, bias double"),
+        "sentiment_lexicon": ([(1, "sube", 1.0), (1, "cae", -1.0)], "model_id long, token string, weight double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    passes, score = [], text.daily_scores
+    monkeypatch.setattr(text, "daily_scores", lambda *args, **given: passes.append(given) or score(*args, **given))
+    later = text.incremental_daily_scores(spark, str(tmp_path), "2020-01-02", f"{tmp_path}/out").collect()
+    assert len(passes) == 1
+    up = lambda z: pytest.approx(1 / (1 + math.exp(-z)))
+    assert [tuple(r) for r in later] == [("a", dt.date(2020, 1, 3), up(-1), 1)]
+    stored = text.read_daily_store(spark, f"{tmp_path}/out/daily_scores").orderBy("date").collect()
+    assert [tuple(r) for r in stored] == [("a", dt.date(2020, 1, day), up(z), 1) for day, z in ((1, 2), (2, 1), (3, -1))]
+
+
 @pytest.mark.parametrize("job", [text.export_score_files, text.fit_lexicon_model, text.learned_daily_sentiment])
 def test_jobs_run_again_into_the_same_folder(spark, odd_dir, tmp_path, job):
     first, second = (job(spark, odd_dir, out_dir=str(tmp_path)) for _ in range(2))
