@@ -22,12 +22,13 @@ LINE_SCHEMA = "line_id bigint, path string, line_no int, text string, captured_a
 
 
 def capture_scores(lines: DataFrame, model: LexiconModel, low: float = 0.1) -> DataFrame:
-    """Sum ``s`` and count ``n`` of the kept scores of each capture's cleaned lines, zero if none is kept."""
-    dated = captured_lines(lines)
-    kept = score_lines(clean_lines(dated), model).where(F.col("score") >= low).select("path", "captured_at", "origin", "date", "score")
-    seen = dated.select("path", "captured_at", "origin", "date", F.lit(None).cast("double").alias("score"))
-    return kept.unionByName(seen).groupBy("path", "captured_at", "origin", "date").agg(
-        F.coalesce(F.sum("score"), F.lit(0.0)).alias("s"), F.count("score").alias("n"))
+    """Sum ``s`` and count ``n`` of the kept scores of each capture's cleaned lines, zero if none is kept.
+
+    The lines are read once: those that cleaning drops stay as one empty row a capture, so that every capture is known."""
+    scored = score_lines(clean_lines(captured_lines(lines), mark=True), model)
+    score = F.when(F.col("kept") & (F.col("score") >= low), F.col("score"))
+    return scored.groupBy("path", "captured_at", "origin", "date").agg(
+        F.coalesce(F.sum(score), F.lit(0.0)).alias("s"), F.count(score).alias("n"))
 
 
 def _update(out_dir: str, model: LexiconModel, low: float):

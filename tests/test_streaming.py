@@ -81,3 +81,18 @@ def test_files_that_have_arrived_make_one_batch(spark, tmp_path):
     daily_sentiment.start(spark, source, str(out), model, files_per_batch=None).awaitTermination()
     assert len(list((out / "state").glob("batch=*"))) == 1
     assert daily_sentiment.read_daily(spark, str(out)).count() == 3
+
+
+def test_every_capture_is_summed_in_one_read(spark, tmp_path):
+    """Made-up lines: a repeated id, an id that is missing, and captures of which no line is kept."""
+    model = LexiconModel(spark.createDataFrame([(0.0,)], "bias double"), spark.createDataFrame([("sube", 1.0), ("cae", -9.0)], "token string, weight double"))
+    rows = [
+        (1, "a/20200101.txt", 1, "sube" + LONG, AT(1)), (1, "a/20200101.txt", 1, "sube" + LONG, AT(1)), (None, "a/20200101.txt", 2, "hoy" + LONG, AT(1)),
+        (2, "a/20200101.txt", 3, "corta", AT(1)), (3, "b/20200101.txt", 1, None, AT(1)), (4, "b/20200101.txt", 2, "corta", AT(1)),
+        (5, "c/20200101.txt", 1, "cae" + LONG, AT(1)), (6, "c/notas.txt", 1, "sube" + LONG, AT(1)),
+    ]
+    land(spark, str(tmp_path / "lines"), rows, daily_sentiment.LINE_SCHEMA)
+    sums = daily_sentiment.capture_scores(spark.read.parquet(str(tmp_path / "lines")), model)
+    assert {r.origin: (r.s, r.n) for r in sums.collect()} == {"a": (pytest.approx(1 / (1 + math.exp(-2)) + 0.5), 2), "b": (0.0, 0), "c": (0.0, 0)}
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
